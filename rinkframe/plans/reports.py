@@ -357,3 +357,38 @@ def goalie_cells_vs_league_at(spark: SparkSession, root: str, minimum: int = 200
         lh.kpi_goalie_location_grid, lh.v_goalie_location_grid_league, lh.qualified_goalies(minimum),
         min_cell=min_cell,
     )
+
+
+def _run_folder(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new folder under the shared checkpoint folder, and a catalog name for it."""
+    import uuid
+
+    from rinkframe.sources.store import shared_checkpoint_dir
+
+    tag = uuid.uuid4().hex[:12]
+    return f"{shared_checkpoint_dir(spark).rstrip('/')}/{label}-{tag}", f"{label}_{tag}"
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly job end to end into a new store; returns the run's audit rows."""
+    from rinkframe.plans.jobs import Runner
+    from rinkframe.sources.landed import LandedTables
+    from rinkframe.sources.store import TableStore
+
+    folder, database = _run_folder(spark, "full_refresh")
+    runner = Runner(TableStore(spark, folder, database), LandedTables.from_dir(spark, root))
+    return runner.full_refresh()
+
+
+def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed payload files streamed into bronze and silver; returns the events table."""
+    from rinkframe.sources.landed import table_path
+    from rinkframe.sources.store import TableStore
+    from rinkframe.streaming.payload_stream import PayloadStream
+
+    lh = _lh(spark, root)
+    folder, database = _run_folder(spark, "stream_payloads")
+    stream = PayloadStream(TableStore(spark, f"{folder}/tables", database), lh.schedule_games, lh.now)
+    stream.start(lh.landed.pbp_raw, lh.landed.ingestion_state)
+    stream.run(table_path(root, "pbp_landing"), f"{folder}/checkpoint")
+    return stream.events()
