@@ -31,7 +31,6 @@ VERSION_FIELDS = (
     ("version_path", T.StringType()),
 )
 VERSION_COLUMNS = tuple(name for name, _ in VERSION_FIELDS)
-VERSION_ORDER = [F.col(c) for c in VERSION_COLUMNS]
 
 
 def _with_versions(schema: T.StructType) -> T.StructType:
@@ -47,7 +46,7 @@ STREAM_TABLES = {
 
 
 def newest_version(df: DataFrame, keys: list[str]) -> DataFrame:
-    return merge.distinct_by_key(df, keys, VERSION_ORDER)
+    return merge.distinct_by_key(df, keys, [F.col(c) for c in VERSION_COLUMNS])
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
