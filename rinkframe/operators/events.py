@@ -60,11 +60,28 @@ QUARANTINE_COLUMNS = (
 )
 
 
-def parse_payload_plays(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def spread_payloads(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partitions payload rows on ``keys`` before the JSON parse.
+
+    Parsing is the costly step, so it runs in as many tasks as the session's
+    shuffle partitions (an explicit count, which adaptive execution does not
+    coalesce) instead of one task per input split.  Shuffling the compact JSON
+    text is cheaper than shuffling the exploded rows, and the partitioning
+    already satisfies the per-document windows that follow, so they add no
+    shuffle of their own.  Keys name one document (a game, or a game and a
+    file), so a game polled many times still spreads over many tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
+def parse_payload_plays(
+    bronze: DataFrame, keep: Sequence[str] = (), payload_keys: Sequence[str] = ("game_id",)
+) -> DataFrame:
     """One row per ``plays[]`` item: header ids, ``play_index`` and the play struct."""
     # parse once into a column, then explode: a generator next to other
     # from_json projections would re-parse the whole document for every play
-    parsed = bronze.select(
+    parsed = spread_payloads(bronze, payload_keys).select(
         "game_id", "season", "source_url", "ingested_at", *keep,
         F.from_json("raw_json", PAYLOAD_PLAYS_DOC).alias("_doc"),
     )
@@ -236,7 +253,7 @@ def event_batch(
     once (``keep`` carries such columns through).
     """
     keep = tuple(dict.fromkeys([*keep, *[k for k in payload_keys if k != "game_id"]]))
-    shaped = shape_events(parse_payload_plays(bronze, keep), keep)
+    shaped = shape_events(parse_payload_plays(bronze, keep, payload_keys), keep)
     filled = fill_scores(shaped, payload_keys)
     return tag_event_errors(latest_per_key(filled, payload_keys))
 
@@ -277,7 +294,9 @@ def latest_event_versions(versions: DataFrame) -> DataFrame:
     array position.  An aggregate, so repeated snapshots of one game combine
     map-side instead of landing in one window partition.
     """
-    plays = parse_payload_plays(versions, keep=("version_time", "version_path")).where(
+    plays = parse_payload_plays(
+        versions, keep=("version_time", "version_path"), payload_keys=("game_id", "version_path")
+    ).where(
         F.col("play.eventId").isNotNull()
     )
     picked = plays.groupBy(F.col("game_id"), F.col("play.eventId").alias("event_id")).agg(

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkframe.operators.events import spread_payloads
 from rinkframe.operators.merge import GREATEST, SOURCE_UNLESS_NULL, distinct_by_key, upsert
 from rinkframe.sources.schemas import PAYLOAD_ROSTER_DOC, PLAYER_GAME_ROSTER, PLAYERS, ROSTER_BAD_RECORDS
 
@@ -50,7 +51,7 @@ def parse_roster_spots(bronze: DataFrame, outer: bool = True) -> DataFrame:
     """
     explode = F.posexplode_outer if outer else F.posexplode
     # parse once into a column, then explode (see events.parse_payload_plays)
-    parsed = bronze.select(
+    parsed = spread_payloads(bronze, ["game_id"]).select(
         "game_id", "season", "source_url", "ingested_at",
         F.from_json("raw_json", PAYLOAD_ROSTER_DOC).alias("_doc"),
     )
