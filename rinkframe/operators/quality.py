@@ -89,12 +89,22 @@ def _result(test: str, severity: str, fail: Column, total: Column, notes: Column
     )
 
 
-def duplicate_key_rows(df: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
-    """Every row of every duplicated key, with ``copies``; NULL keys never match."""
-    dups = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(
-        F.col("copies") > 1
-    )
-    return df.join(dups, list(keys), "inner")
+def duplicate_key_rows(df: DataFrame, keys: Sequence[str] = FACT_KEYS, null_groups: bool = False) -> DataFrame:
+    """Every row of every duplicated key, with ``copies``.
+
+    By default NULL keys never match; with ``null_groups`` NULLs group together,
+    as the uniqueness check counts them.
+    """
+    source = df if null_groups else df.dropna(subset=list(keys))
+    dups = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    if not null_groups:
+        return df.join(dups, list(keys), "inner")
+    cond = None
+    for k in keys:
+        c = F.col(f"f.{k}").eqNullSafe(F.col(f"d.{k}"))
+        cond = c if cond is None else cond & c
+    joined = df.alias("f").join(dups.alias("d"), cond, "inner")
+    return joined.select(*[F.col(f"f.{c}") for c in df.columns], F.col("d.copies"))
 
 
 def fact_check_results(name: str, fact: DataFrame, events: DataFrame) -> DataFrame:
@@ -190,7 +200,7 @@ def failure_samples(facts: Mapping[str, DataFrame], run_ts: datetime,
             F.lit(name).alias("table_name"), *FACT_KEYS, "sort_order", sample.alias("sample_str"),
             F.explode(failing).alias("test_name"),
         )
-        dups = duplicate_key_rows(fact).select(
+        dups = duplicate_key_rows(fact, null_groups=True).select(
             F.lit(name).alias("table_name"), *FACT_KEYS, "sort_order",
             F.struct(*[F.col(c) for c in fact.columns]).cast("string").alias("sample_str"),
             F.lit(PK_TEST).alias("test_name"),

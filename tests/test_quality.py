@@ -45,3 +45,16 @@ def test_duplicate_rows_ignore_null_keys(spark):
     )
     got = quality.fact_duplicate_keys(df).collect()
     assert sorted((r.event_id, r.sort_order, r.copies) for r in got) == [(1, 1, 2), (1, 2, 2)]
+
+
+def test_samples_of_the_uniqueness_check_group_null_keys(spark):
+    fact = spark.createDataFrame(
+        [(None, 1, 1, 1, "hit", 10, 10, 20, "1551", 7, 7, 0, 0, "O", 0, 0, "u", None)] * 2,
+        "season long, game_id long, event_id int, sort_order int, event_type string, type_code int, "
+        "event_owner_team_id long, home_team_id long, situation_code string, hitter_player_id long, "
+        "hittee_player_id long, x int, y int, zone_code string, home_score int, away_score int, "
+        "source_url string, ingested_at timestamp",
+    )
+    got = quality.failure_samples({"fact_hit": fact}, RUN).where(f"test_name = '{quality.PK_TEST}'")
+    assert got.count() == 2
+    assert quality.fact_duplicate_keys(fact).count() == 0
