@@ -31,6 +31,7 @@ from rinkframe.operators import (
 )
 from rinkframe.sources.landed import LandedTables
 from rinkframe.sources.schemas import PLAYERS
+from rinkframe.sources.store import materialize
 
 # a fixed run time keeps repeated runs of the reports identical
 DEFAULT_RUN_TIME = datetime(2025, 4, 21, 6, 0, 0, tzinfo=timezone.utc)
@@ -42,14 +43,18 @@ SCHEDULE_START_DATE = date(2024, 10, 1)
 class Lakehouse:
     """Lazy bronze, silver and gold layers over one set of landed tables."""
 
-    def __init__(self, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME):
+    def __init__(self, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME, checkpoint_silver: bool = False):
+        """``checkpoint_silver`` computes the silver event batch once (a reliable
+        checkpoint) for plans that read it from many branches, such as the audit."""
         self.landed = landed
         self.spark: SparkSession = landed.spark
         self.now = now
+        self.checkpoint_silver = checkpoint_silver
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, root: str, now: datetime = DEFAULT_RUN_TIME) -> "Lakehouse":
-        return cls(LandedTables.from_dir(spark, root), now)
+    def from_dir(cls, spark: SparkSession, root: str, now: datetime = DEFAULT_RUN_TIME,
+                 checkpoint_silver: bool = False) -> "Lakehouse":
+        return cls(LandedTables.from_dir(spark, root), now, checkpoint_silver)
 
     # ---- bronze ---------------------------------------------------------------
     @cached_property
@@ -89,7 +94,8 @@ class Lakehouse:
     # ---- silver events -------------------------------------------------------
     @cached_property
     def event_batch(self) -> DataFrame:
-        return event_ops.event_batch(self.bronze)
+        batch = event_ops.event_batch(self.bronze)
+        return materialize(batch) if self.checkpoint_silver else batch
 
     @cached_property
     def events(self) -> DataFrame:

@@ -332,16 +332,17 @@ def v_goalie_location_grid_league(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- audit ---------------------------------------------------------------------------
+# the audit reads silver events and every fact from many branches: compute silver once
 def dq_run(spark: SparkSession, root: str) -> DataFrame:
-    return _lh(spark, root).dq_results()
+    return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_results()
 
 
 def dq_failure_samples(spark: SparkSession, root: str) -> DataFrame:
-    return _lh(spark, root).dq_failure_samples()
+    return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_failure_samples()
 
 
 def dq_run_report(spark: SparkSession, root: str) -> DataFrame:
-    lh = _lh(spark, root)
+    lh = Lakehouse.from_dir(spark, root, checkpoint_silver=True)
     return quality.dq_run_report(lh.dq_results(), lh.now)
 
 
