@@ -1,19 +1,40 @@
 """Reference SQL (DuckDB dialect) stating what some named queries return.
 
 Each ``<name>.sql`` beside this module computes one query's result over the
-landed tables registered as views under their own names.  Tests compare the
-Spark plans with them.
+landed tables registered as views under their own names.  Queries over silver
+events share ``silver_events.sql``, a list of CTEs rebuilding bronze and the
+events table; their files hold only the final SELECT.  Tests compare the Spark
+plans with them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-CHECKED_QUERIES = ("schedule_load_summary", "pending_games", "payload_landing", "event_type_counts")
+STANDALONE = ("schedule_load_summary", "pending_games", "payload_landing", "event_type_counts")
+OVER_SILVER_EVENTS = (
+    "event_strength_states",
+    "event_score_states",
+    "fact_shot_attempt",
+    "fact_penalty",
+    "fact_hit",
+    "shot_grid_limits",
+    "kpi_goalie_location_grid",
+    "kpi_blocks_vs_sog",
+    "penalty_roles",
+    "shot_span_exposure",
+)
+CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS
+
+
+def _read(name: str) -> str:
+    return resources.files("rinkframe.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def reference_sql(name: str) -> str:
-    return resources.files("rinkframe.plans").joinpath("sql", f"{name}.sql").read_text()
+    if name in OVER_SILVER_EVENTS:
+        return f"WITH {_read('silver_events')}\n{_read(name)}"
+    return _read(name)
 
 
 def all_reference_sql() -> dict[str, str]:
