@@ -3,7 +3,8 @@
 Each ``<name>.sql`` beside this module computes one query's result over the
 landed tables registered as views under their own names.  Queries over silver
 events share ``silver_events.sql``, a list of CTEs rebuilding bronze and the
-events table; their files hold only the final SELECT.  Tests compare the Spark
+events table, and ``gold_kpis.sql`` adds the KPI tables; their files hold only
+the final SELECT.  Tests compare the Spark
 plans with them.
 """
 
@@ -24,7 +25,24 @@ OVER_SILVER_EVENTS = (
     "penalty_roles",
     "shot_span_exposure",
 )
-CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS
+OVER_GOLD_KPIS = (
+    "kpi_player_shot_miss_map",
+    "kpi_penalties_taken_drawn",
+    "game_hit_rates",
+    "kpi_hits_60_by_state",
+    "net_penalties",
+    "qualified_goalies",
+    "v_goalie_location_grid_league",
+    "save_pct_vs_league",
+    "save_pct_summary",
+    "hits_60_league_rank",
+    "hits_60_by_division",
+    "thresholded_miss_map",
+    "semantic_dimensions",
+    "top_goalie_cells",
+    "latest_events",
+)
+CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS
 
 
 def _read(name: str) -> str:
@@ -34,6 +52,8 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     if name in OVER_SILVER_EVENTS:
         return f"WITH {_read('silver_events')}\n{_read(name)}"
+    if name in OVER_GOLD_KPIS:
+        return f"WITH {_read('silver_events')},\n{_read('gold_kpis')}\n{_read(name)}"
     return _read(name)
 
 
