@@ -4,7 +4,7 @@ Each ``<name>.sql`` beside this module computes one query's result over the
 landed tables registered as views under their own names.  Queries over silver
 events share ``silver_events.sql``, a list of CTEs rebuilding bronze and the
 events table, and ``gold_kpis.sql`` adds the KPI tables; their files hold only
-the final SELECT.  Tests compare the Spark
+the final SELECT; ``silver_roster.sql`` rebuilds roster candidates the same way.  Tests compare the Spark
 plans with them.
 """
 
@@ -42,7 +42,16 @@ OVER_GOLD_KPIS = (
     "top_goalie_cells",
     "latest_events",
 )
-CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS
+OVER_SILVER_EVENTS += ("payload_plays", "event_scores_filled", "event_quarantine")
+OVER_SILVER_ROSTER = (
+    "roster_names",
+    "silver_roster_load",
+    "games_played",
+    "avg_roster_size",
+    "player_current_team",
+    "top_players_by_games",
+)
+CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER
 
 
 def _read(name: str) -> str:
@@ -52,6 +61,8 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     if name in OVER_SILVER_EVENTS:
         return f"WITH {_read('silver_events')}\n{_read(name)}"
+    if name in OVER_SILVER_ROSTER:
+        return f"WITH {_read('silver_events')},\n{_read('silver_roster')}\n{_read(name)}"
     if name in OVER_GOLD_KPIS:
         return f"WITH {_read('silver_events')},\n{_read('gold_kpis')}\n{_read(name)}"
     return _read(name)
