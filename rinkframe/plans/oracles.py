@@ -41,8 +41,29 @@ OVER_GOLD_KPIS = (
     "semantic_dimensions",
     "top_goalie_cells",
     "latest_events",
+    "v_goalie_location_grid",
+    "v_penalties_taken_drawn",
+    "v_blocks_vs_sog",
+    "v_player_shot_miss_map",
+    "v_hits_60_by_state",
 )
-OVER_SILVER_EVENTS += ("payload_plays", "event_scores_filled", "event_quarantine")
+OVER_SILVER_EVENTS += (
+    "payload_plays",
+    "event_scores_filled",
+    "event_quarantine",
+    "event_error_tags",
+    "silver_events_load",
+    "shots_slice",
+    "hits_slice",
+    "penalties_slice",
+    "payload_ingest",
+    "payload_field_coverage",
+    "fact_duplicate_keys",
+    "v_fact_shot_attempt",
+    "v_fact_penalty",
+    "v_fact_hit",
+)
+STANDALONE += ("ingestion_state_seed", "ingestion_state_advance", "schedule_load")
 OVER_SILVER_ROSTER = (
     "roster_names",
     "silver_roster_load",

@@ -99,6 +99,15 @@ events AS (
     WHERE rn = 1 AND game_id IS NOT NULL AND event_id IS NOT NULL AND sort_order IS NOT NULL
       AND event_type IS NOT NULL
 ),
+events_json AS (
+    SELECT e.*, json_extract(t.pj, '$.details')::VARCHAR AS details_json
+    FROM (
+        SELECT * EXCLUDE (rn) FROM deduped
+        WHERE rn = 1 AND game_id IS NOT NULL AND event_id IS NOT NULL AND sort_order IS NOT NULL
+          AND event_type IS NOT NULL
+    ) AS e
+    JOIN typed_plays AS t ON t.game_id = e.game_id AND t.play_index = e.play_index
+),
 events_with_state AS (
     SELECT *,
         CASE WHEN regexp_full_match(lpad(situation_code, 4, '0'), '[0-9]{4}') THEN
