@@ -4,7 +4,8 @@ Each ``<name>.sql`` beside this module computes one query's result over the
 landed tables registered as views under their own names.  Queries over silver
 events share ``silver_events.sql``, a list of CTEs rebuilding bronze and the
 events table, and ``gold_kpis.sql`` adds the KPI tables; their files hold only
-the final SELECT; ``silver_roster.sql`` rebuilds roster candidates the same way.  Tests compare the Spark
+the final SELECT (or, when it starts with a comma, further CTEs and then the
+SELECT); ``silver_roster.sql`` rebuilds roster candidates the same way.  Tests compare the Spark
 plans with them.
 """
 
@@ -46,6 +47,10 @@ OVER_GOLD_KPIS = (
     "v_blocks_vs_sog",
     "v_player_shot_miss_map",
     "v_hits_60_by_state",
+    "goalie_cells_vs_league",
+    "penalty_mix_vs_league",
+    "penalty_cross_filter",
+    "hits_60_by_game_state",
 )
 OVER_SILVER_EVENTS += (
     "payload_plays",
@@ -63,7 +68,13 @@ OVER_SILVER_EVENTS += (
     "v_fact_penalty",
     "v_fact_hit",
 )
-STANDALONE += ("ingestion_state_seed", "ingestion_state_advance", "schedule_load")
+STANDALONE += (
+    "ingestion_state_seed",
+    "ingestion_state_advance",
+    "schedule_load",
+    "latest_event_versions",
+    "payload_reprocess",
+)
 OVER_SILVER_ROSTER = (
     "roster_names",
     "silver_roster_load",
@@ -71,6 +82,7 @@ OVER_SILVER_ROSTER = (
     "avg_roster_size",
     "player_current_team",
     "top_players_by_games",
+    "roster_quarantine",
 )
 CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER
 
