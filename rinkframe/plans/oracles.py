@@ -84,7 +84,8 @@ OVER_SILVER_ROSTER = (
     "top_players_by_games",
     "roster_quarantine",
 )
-CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER
+OVER_PLAYERS = ("players_upsert", "dim_player", "dim_team", "enriched_shot_facts")
+CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER + OVER_PLAYERS
 
 
 def _read(name: str) -> str:
@@ -94,6 +95,9 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     if name in OVER_SILVER_EVENTS:
         return f"WITH {_read('silver_events')}\n{_read(name)}"
+    if name in OVER_PLAYERS:
+        parts = ("silver_events", "silver_roster", "players")
+        return "WITH " + ",\n".join(_read(p) for p in parts) + "\n" + _read(name)
     if name in OVER_SILVER_ROSTER:
         return f"WITH {_read('silver_events')},\n{_read('silver_roster')}\n{_read(name)}"
     if name in OVER_GOLD_KPIS:
