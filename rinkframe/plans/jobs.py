@@ -1,7 +1,10 @@
 """Batch jobs: each stage reads what the previous stage stored and writes its tables.
 
 Stage order follows the model: schedule, bronze ingest, silver events, silver
-rosters, gold facts, KPIs, serving views, data-quality audit.  Within a stage,
+rosters, gold facts, KPIs, serving views, data-quality audit.  On the nightly
+path the sources hold only games the target lacks, so the keyed upserts reduce
+to appends and no stored partition is rewritten; reprocessing and streaming
+merge and rewrite only the season partitions they touch.  Within a stage,
 quarantine and player tables are written before events and rosters (a game
 counts as processed once it appears there), and progress markers last.  Each
 stage is idempotent on reruns: loaded games are skipped and upserts replace
@@ -109,9 +112,13 @@ class Runner:
         if not reprocess:
             games = bronze_ops.pending_games(games, self.store.read("play_by_play_raw"))
         source = materialize(bronze_ops.newest_landed_payloads(self.landed.pbp_landing, games))
-        self.store.merge(
-            "play_by_play_raw", source, lambda target: bronze_ops.upsert_payloads(target, source)
-        )
+        if reprocess:
+            self.store.merge(
+                "play_by_play_raw", source, lambda target: bronze_ops.upsert_payloads(target, source)
+            )
+        else:
+            # pending games have no bronze row, so the upsert only inserts: append, rewrite nothing
+            self.store.append(source, "play_by_play_raw")
         state = merge.advance_ingestion_state(self.store.read("ingestion_state"), PBP_PIPELINE, self.now)
         self.store.replace_partitions(state, "ingestion_state")
 
@@ -136,15 +143,22 @@ class Runner:
             lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
         )
         good = event_ops.good_events(batch)
-        self.store.merge("events", good, lambda t: merge.upsert(t, good, ["game_id", "event_id"]))
-
-    def silver_roster_job(self) -> None:
-        """Validates roster spots of unprocessed games; upserts quarantine, players, then rosters."""
+        if reprocess:
+            self.store.merge("events", good, lambda t: merge.upsert(t, good, ["game_id", "event_id"]))
+        else:
+            # only games absent from events were parsed: every key is new, so append
+            self.store.append(good, "events")
+
+    def silver_roster_job(self, reprocess: bool = False) -> None:
+        """Validates roster spots of unprocessed games (all games when reprocessing);
+        upserts quarantine, players, then rosters."""
         for table in ("roster_bad_records", "players", "player_game_roster"):
             ensure(self.store, table)
         bronze = self.store.read("play_by_play_raw")
-        done = self.store.read("player_game_roster").select("game_id").distinct()
-        batch = materialize(roster_ops.roster_batch(bronze.join(done, "game_id", "left_anti")))
+        if not reprocess:
+            done = self.store.read("player_game_roster").select("game_id").distinct()
+            bronze = bronze.join(done, "game_id", "left_anti")
+        batch = materialize(roster_ops.roster_batch(bronze))
         bad = roster_ops.quarantined_roster(batch, self.now)
         self.store.merge(
             "roster_bad_records", bad,
@@ -154,6 +168,14 @@ class Runner:
         players = roster_ops.player_batch(valid)
         self.store.merge("players", players, lambda t: roster_ops.upsert_players(t, players))
         rows = roster_ops.roster_rows(batch, self.now)
+        if reprocess:
+            self.upsert_roster(rows)
+        else:
+            # only games absent from the roster table were parsed: every key is new, so append
+            self.store.append(rows, "player_game_roster")
+
+    def upsert_roster(self, rows: DataFrame) -> None:
+        """Roster merge for rows that may exist: season and time from the source, others unless NULL."""
         self.store.merge(
             "player_game_roster", rows,
             lambda t: merge.upsert(

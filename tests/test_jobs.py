@@ -60,3 +60,17 @@ def test_stream_restart_and_batch_boundaries(spark, data_root, scratch):
     newest = lh.latest_event_versions
     joined = results[0].join(newest, ["game_id", "event_id"])
     assert joined.where(F.col("ingested_at") != F.col("version_time")).count() == 0
+
+
+def test_reprocess_applies_corrections_like_the_lazy_plan(spark, data_root, scratch):
+    store = TableStore(spark, f"{scratch}/reprocess", "reprocess_test")
+    runner = Runner(store, LandedTables.from_dir(spark, data_root))
+    runner.full_refresh()
+    runner.ingest_job(reprocess=True)
+    runner.silver_events_job(reprocess=True)
+    runner.silver_roster_job(reprocess=True)
+    lh = Lakehouse.from_dir(spark, data_root)
+    assert same(store.read("play_by_play_raw").select(*lh.reprocessed_bronze.columns), lh.reprocessed_bronze)
+    assert same(store.read("events").select(*EVENT_COLUMNS), lh.reprocessed_events)
+    roster = store.read("player_game_roster")
+    assert roster.groupBy("game_id", "player_id").count().where("count > 1").isEmpty()
