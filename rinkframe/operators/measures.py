@@ -221,3 +221,54 @@ def semantic_dimensions(shots_with_states: DataFrame) -> DataFrame:
         parts["state_label"].alias("state_label"),
         parts["empty_net_flag"].alias("empty_net_flag"),
     )
+
+
+def goalie_save_pct_by_strength(shots_with_states: DataFrame, min_shots: int = 20) -> DataFrame:
+    """Goalie save percentage per season and the shooting team's strength state, against the league.
+
+    The state is the shooter's view, so ``PP_5v4`` rows are shots the goalie
+    faced while their team was short-handed.  League values pool every goalie of
+    the season and state before the volume threshold.
+    """
+    faced = goalie_shots_faced(shots_with_states)
+    per = faced.groupBy("season", "goalie_player_id", "owner_strength_state").agg(
+        F.count(F.lit(1)).alias("shots"), F.sum("is_goal").cast("long").alias("goals")
+    )
+    league = per.groupBy("season", "owner_strength_state").agg(
+        _save_pct(F.sum("goals"), F.sum("shots")).alias("league_save_pct")
+    )
+    out = join_on(per, league, ["season", "owner_strength_state"], null_safe=["owner_strength_state"])
+    out = out.withColumn("save_pct", _save_pct(F.col("goals"), F.col("shots")))
+    return out.where(F.col("shots") >= min_shots).select(
+        "season", "goalie_player_id", F.col("owner_strength_state").alias("shooter_strength_state"), "shots",
+        "goals", "save_pct", "league_save_pct", (F.col("save_pct") - F.col("league_save_pct")).alias("diff"),
+    )
+
+
+def shooter_conversion_by_zone(shots: DataFrame) -> DataFrame:
+    """Shots on goal, goals and conversion per shooter, season and zone label."""
+    on_goal = shots.where((F.col("is_sog") == 1) & F.col("shooter_player_id").isNotNull())
+    return on_goal.groupBy(
+        "season", F.col("shooter_player_id").alias("player_id"), zone_label(F.col("zone_code")).alias("zone_label")
+    ).agg(
+        F.count(F.lit(1)).alias("shots_on_goal"), F.sum("is_goal").cast("long").alias("goals")
+    ).withColumn("conversion", F.try_divide(F.col("goals"), F.col("shots_on_goal")).cast("double"))
+
+
+def team_special_teams(shots_with_states: DataFrame) -> DataFrame:
+    """Shot attempts, shots on goal and goals per team and season by strength situation.
+
+    ``situation`` is the state code (EV, PP, SH; 'Other' when undecodable) and
+    ``empty_net`` whether either net was empty, both from the owner's label.
+    """
+    parts = strength_columns(F.col("owner_strength_state"))
+    owned = shots_with_states.where(F.col("event_owner_team_id").isNotNull()).select(
+        "season", F.col("event_owner_team_id").alias("team_id"),
+        F.coalesce(parts["state"], F.lit("Other")).alias("situation"),
+        parts["empty_net_flag"].alias("empty_net"), "is_sog", "is_goal",
+    )
+    return owned.groupBy("season", "team_id", "situation", "empty_net").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.sum("is_sog").cast("long").alias("shots_on_goal"),
+        F.sum("is_goal").cast("long").alias("goals"),
+    )

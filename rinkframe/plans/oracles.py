@@ -51,6 +51,9 @@ OVER_GOLD_KPIS = (
     "penalty_mix_vs_league",
     "penalty_cross_filter",
     "hits_60_by_game_state",
+    "goalie_save_pct_by_strength",
+    "shooter_conversion_by_zone",
+    "team_special_teams",
 )
 OVER_SILVER_EVENTS += (
     "payload_plays",

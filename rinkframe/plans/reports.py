@@ -393,3 +393,17 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
     stream.start(lh.landed.pbp_raw, lh.landed.ingestion_state)
     stream.run(table_path(root, "pbp_landing"), f"{folder}/checkpoint")
     return stream.events()
+
+
+# ---- further measures of the same model ------------------------------------------------
+def goalie_save_pct_by_strength(spark: SparkSession, root: str) -> DataFrame:
+    shots = with_strength_state(_lh(spark, root).fact_shot_attempt)
+    return measures.goalie_save_pct_by_strength(shots, min_shots=20)
+
+
+def shooter_conversion_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return measures.shooter_conversion_by_zone(_lh(spark, root).fact_shot_attempt)
+
+
+def team_special_teams(spark: SparkSession, root: str) -> DataFrame:
+    return measures.team_special_teams(with_strength_state(_lh(spark, root).fact_shot_attempt))
