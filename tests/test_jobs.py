@@ -74,3 +74,18 @@ def test_reprocess_applies_corrections_like_the_lazy_plan(spark, data_root, scra
     assert same(store.read("events").select(*EVENT_COLUMNS), lh.reprocessed_events)
     roster = store.read("player_game_roster")
     assert roster.groupBy("game_id", "player_id").count().where("count > 1").isEmpty()
+
+
+def test_stream_result_does_not_depend_on_batch_boundaries(spark, data_root, scratch):
+    lh = Lakehouse.from_dir(spark, data_root)
+    # the landed rows split over several files, newest first, so later batches carry older files
+    landing = f"{scratch}/landing"
+    rows = lh.landed.pbp_landing
+    rows.repartition(6, "file_path").sortWithinPartitions(F.col("fetched_at").desc()).write.parquet(landing)
+    results = {}
+    for label, per_trigger in (("one", 1), ("all", None)):
+        stream = PayloadStream(TableStore(spark, f"{scratch}/{label}/tables", f"bounds_{label}"), lh.schedule_games)
+        stream.start(lh.landed.pbp_raw, lh.landed.ingestion_state)
+        stream.run(landing, f"{scratch}/{label}/checkpoint", max_files_per_trigger=per_trigger)
+        results[label] = stream.events()
+    assert same(results["one"], results["all"])
