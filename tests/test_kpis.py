@@ -1,7 +1,5 @@
-import itertools
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from rinkframe.operators import kpis, measures
 
