@@ -62,9 +62,17 @@ class PayloadStream:
     def __init__(self, store: TableStore, scheduled_games: DataFrame, now: datetime = DEFAULT_RUN_TIME):
         self.store = store
         self.spark: SparkSession = store.spark
-        self.scheduled = scheduled_games.select("season", "game_id").distinct()
+        self._scheduled_plan = scheduled_games.select("season", "game_id").distinct()
+        self._scheduled: DataFrame | None = None
         self.now = now
 
+    @property
+    def scheduled(self) -> DataFrame:
+        """Scheduled regular-season games, computed once per stream run rather than per batch."""
+        if self._scheduled is None:
+            self._scheduled = materialize(self._scheduled_plan)
+        return self._scheduled
+
     def ensure_tables(self) -> None:
         for table, (schema, parts) in STREAM_TABLES.items():
             self.store.ensure(table, schema, parts)

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from rinkframe.operators import kpis, measures
 
@@ -96,3 +97,21 @@ def test_penalty_mix_shares(spark):
     assert got[(1, "zone_code", "O")] == (1, 0.5, 2 / 3)
     assert got[(2, "penalty_desc_key", None)] == (1, 1.0, 1 / 3)
     assert got[(1, "score_state", "Tied")] == (2, 1.0, 1.0)
+
+
+def test_kpi_totals_match_their_facts(spark, data_root):
+    from rinkframe.plans.lakehouse import Lakehouse
+
+    lh = Lakehouse.from_dir(spark, data_root)
+    shots, pens = lh.fact_shot_attempt, lh.fact_penalty
+    faced = shots.where("is_sog = 1 AND goalie_player_id IS NOT NULL")
+    k1 = lh.kpi_goalie_location_grid.agg(F.sum("shots"), F.sum("goals")).first()
+    assert tuple(k1) == (faced.count(), faced.where("is_goal = 1").count())
+    k4 = lh.kpi_player_shot_miss_map.agg(F.sum("attempts")).first()[0]
+    assert k4 == shots.where("shooter_player_id IS NOT NULL").count()
+    k3 = lh.kpi_blocks_vs_sog.agg(F.sum("blocks")).first()[0]
+    assert k3 == shots.where("event_owner_team_id IS NOT NULL AND is_blocked = 1").count()
+    k2 = lh.kpi_penalties_taken_drawn.where("entity_type = 'player' AND role = 'taken'").agg(F.sum("penalties")).first()[0]
+    assert k2 == pens.where("penalized_player_id IS NOT NULL").count()
+    k5 = lh.kpi_hits_60_by_state.agg(F.sum("hits")).first()[0]
+    assert k5 == lh.fact_hit.where("event_owner_team_id IS NOT NULL").count()
