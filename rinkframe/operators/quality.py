@@ -115,9 +115,12 @@ def fact_check_results(name: str, fact: DataFrame, events: DataFrame) -> DataFra
     dup_groups = (
         fact.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("n")).select(F.count_if(F.col("n") > 1)).scalar()
     )
+    session_tz = fact.sparkSession.conf.get("spark.sql.session.timeZone")
+    newest_utc = F.to_utc_timestamp(F.max("ingested_at"), session_tz)
     agg = fact.agg(
         F.count(F.lit(1)).alias("total"),
-        F.max("ingested_at").cast("string").alias("max_ingested_at"),
+        # UTC ISO-8601 text, the same whatever the session time zone
+        F.date_format(newest_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("max_ingested_at"),
         *[F.count_if(cond).alias(f"f_{i}") for i, (cond, _) in enumerate(checks.values())],
     )
     total = F.col("total")

@@ -54,6 +54,7 @@ OVER_GOLD_KPIS = (
     "goalie_save_pct_by_strength",
     "shooter_conversion_by_zone",
     "team_special_teams",
+    "dq_run",
 )
 OVER_SILVER_EVENTS += (
     "payload_plays",
