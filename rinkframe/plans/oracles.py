@@ -54,8 +54,8 @@ OVER_GOLD_KPIS = (
     "goalie_save_pct_by_strength",
     "shooter_conversion_by_zone",
     "team_special_teams",
-    "dq_run",
 )
+OVER_AUDIT = ("dq_run", "dq_run_report")
 OVER_SILVER_EVENTS += (
     "payload_plays",
     "event_scores_filled",
@@ -89,7 +89,9 @@ OVER_SILVER_ROSTER = (
     "roster_quarantine",
 )
 OVER_PLAYERS = ("players_upsert", "dim_player", "dim_team", "enriched_shot_facts")
-CHECKED_QUERIES = STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER + OVER_PLAYERS
+CHECKED_QUERIES = (
+    STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER + OVER_PLAYERS + OVER_AUDIT
+)
 
 
 def _read(name: str) -> str:
@@ -99,6 +101,8 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     if name in OVER_SILVER_EVENTS:
         return f"WITH {_read('silver_events')}\n{_read(name)}"
+    if name in OVER_AUDIT:
+        return f"WITH {_read('silver_events')},\n{_read('gold_kpis')}\n{_read('dq_results')}\n{_read(name)}"
     if name in OVER_PLAYERS:
         parts = ("silver_events", "silver_roster", "players")
         return "WITH " + ",\n".join(_read(p) for p in parts) + "\n" + _read(name)
