@@ -5,7 +5,9 @@ landed tables registered as views under their own names.  Queries over silver
 events share ``silver_events.sql``, a list of CTEs rebuilding bronze and the
 events table, and ``gold_kpis.sql`` adds the KPI tables; their files hold only
 the final SELECT (or, when it starts with a comma, further CTEs and then the
-SELECT); ``silver_roster.sql`` rebuilds roster candidates the same way.  Tests compare the Spark
+SELECT); ``silver_roster.sql`` rebuilds roster candidates the same way, and
+``versioned_events.sql`` applies the silver rules per payload version and keeps the
+newest valid row per event, for the stream and the reprocessing run.  Tests compare the Spark
 plans with them.
 """
 
@@ -56,6 +58,9 @@ OVER_GOLD_KPIS = (
     "team_special_teams",
 )
 OVER_AUDIT = ("dq_run", "dq_run_report")
+VERSIONED = ("stream_payloads", "silver_events_reprocess")
+# the nightly run's output is that run's audit rows
+SAME_AS = {"full_refresh": "dq_run"}
 OVER_SILVER_EVENTS += (
     "payload_plays",
     "event_scores_filled",
@@ -91,6 +96,7 @@ OVER_SILVER_ROSTER = (
 OVER_PLAYERS = ("players_upsert", "dim_player", "dim_team", "enriched_shot_facts")
 CHECKED_QUERIES = (
     STANDALONE + OVER_SILVER_EVENTS + OVER_GOLD_KPIS + OVER_SILVER_ROSTER + OVER_PLAYERS + OVER_AUDIT
+    + VERSIONED + tuple(SAME_AS)
 )
 
 
@@ -99,6 +105,10 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
+    name = SAME_AS.get(name, name)
+    if name in VERSIONED:
+        parts = (f"{name}_versions", "versioned_events")
+        return "WITH " + ",\n".join(_read(p) for p in parts) + "\n" + _read("versioned_events_select")
     if name in OVER_SILVER_EVENTS:
         return f"WITH {_read('silver_events')}\n{_read(name)}"
     if name in OVER_AUDIT:
