@@ -83,6 +83,7 @@ STANDALONE += (
     "schedule_load",
     "latest_event_versions",
     "payload_reprocess",
+    "payload_field_inventory",
 )
 OVER_SILVER_ROSTER = (
     "roster_names",
@@ -123,5 +124,10 @@ def reference_sql(name: str) -> str:
     return _read(name)
 
 
+def silver_events_ctes() -> str:
+    """The CTE list rebuilding bronze and silver events, for SQL written elsewhere."""
+    return _read("silver_events")
+
+
 def all_reference_sql() -> dict[str, str]:
     return {name: reference_sql(name) for name in CHECKED_QUERIES}
