@@ -4,7 +4,7 @@ Stage order follows the model: schedule, bronze ingest, silver events, silver
 rosters, gold facts, KPIs, serving views, data-quality audit.  On the nightly
 path the sources hold only games the target lacks, so the keyed upserts reduce
 to appends and no stored partition is rewritten; reprocessing and streaming
-merge and rewrite only the season partitions they touch.  Within a stage,
+merge and rewrite only the (season, game block) partitions they touch.  Within a stage,
 quarantine and player tables are written before events and rosters (a game
 counts as processed once it appears there), and progress markers last.  Each
 stage is idempotent on reruns: loaded games are skipped and upserts replace
@@ -39,18 +39,24 @@ from rinkframe.plans.lakehouse import (
 from rinkframe.plans import serving
 from rinkframe.sources import schemas
 from rinkframe.sources.landed import LandedTables
-from rinkframe.sources.store import TableStore, materialize
+from rinkframe.sources.store import (
+    GAME_PARTITIONS,
+    TableStore,
+    materialize,
+    with_game_block,
+    with_game_block_field,
+)
 
-# table -> (schema, partition columns)
+# table -> (schema, partition columns); game-keyed tables carry the game block
 TABLES = {
     "ingestion_state": (schemas.INGESTION_STATE, ()),
     "schedule_games": (schemas.SCHEDULE_GAMES, ()),
-    "play_by_play_raw": (schemas.PLAY_BY_PLAY_RAW, ("season",)),
-    "events": (schemas.EVENTS, ("season",)),
-    "events_bad_records": (schemas.EVENTS_BAD_RECORDS, ("season",)),
+    "play_by_play_raw": (with_game_block_field(schemas.PLAY_BY_PLAY_RAW), GAME_PARTITIONS),
+    "events": (with_game_block_field(schemas.EVENTS), GAME_PARTITIONS),
+    "events_bad_records": (with_game_block_field(schemas.EVENTS_BAD_RECORDS), GAME_PARTITIONS),
     "players": (schemas.PLAYERS, ()),
-    "player_game_roster": (schemas.PLAYER_GAME_ROSTER, ("season",)),
-    "roster_bad_records": (schemas.ROSTER_BAD_RECORDS, ("season",)),
+    "player_game_roster": (with_game_block_field(schemas.PLAYER_GAME_ROSTER), GAME_PARTITIONS),
+    "roster_bad_records": (with_game_block_field(schemas.ROSTER_BAD_RECORDS), GAME_PARTITIONS),
     "dq_results": (schemas.DQ_RESULTS, ()),
     "dq_failures": (schemas.DQ_FAILURES, ()),
 }
@@ -92,7 +98,7 @@ class Runner:
             self.store.append(self.landed.ingestion_state, "ingestion_state")
         if not self.store.exists("play_by_play_raw"):
             ensure(self.store, "play_by_play_raw")
-            self.store.append(self.landed.pbp_raw, "play_by_play_raw")
+            self.store.append(with_game_block(self.landed.pbp_raw), "play_by_play_raw")
 
     def schedule_job(self) -> DataFrame:
         """Appends every landed schedule file's regular-season games; seeds its marker."""
@@ -111,10 +117,11 @@ class Runner:
         games = self.store.read("schedule_games")
         if not reprocess:
             games = bronze_ops.pending_games(games, self.store.read("play_by_play_raw"))
-        source = materialize(bronze_ops.newest_landed_payloads(self.landed.pbp_landing, games))
+        source = materialize(with_game_block(bronze_ops.newest_landed_payloads(self.landed.pbp_landing, games)))
         if reprocess:
             self.store.merge(
-                "play_by_play_raw", source, lambda target: bronze_ops.upsert_payloads(target, source)
+                "play_by_play_raw", source,
+                lambda target: with_game_block(bronze_ops.upsert_payloads(target, source)),
             )
         else:
             # pending games have no bronze row, so the upsert only inserts: append, rewrite nothing
@@ -137,12 +144,12 @@ class Runner:
             done = self.store.read("events").select("game_id").distinct()
             bronze = bronze.join(done, "game_id", "left_anti")
         batch = materialize(event_ops.event_batch(bronze))
-        bad = event_ops.quarantined_events(batch, self.now)
+        bad = with_game_block(event_ops.quarantined_events(batch, self.now))
         self.store.merge(
             "events_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
         )
-        good = event_ops.good_events(batch)
+        good = with_game_block(event_ops.good_events(batch))
         if reprocess:
             self.store.merge("events", good, lambda t: merge.upsert(t, good, ["game_id", "event_id"]))
         else:
@@ -159,7 +166,7 @@ class Runner:
             done = self.store.read("player_game_roster").select("game_id").distinct()
             bronze = bronze.join(done, "game_id", "left_anti")
         batch = materialize(roster_ops.roster_batch(bronze))
-        bad = roster_ops.quarantined_roster(batch, self.now)
+        bad = with_game_block(roster_ops.quarantined_roster(batch, self.now))
         self.store.merge(
             "roster_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "player_id"], null_safe=True),
@@ -167,7 +174,7 @@ class Runner:
         valid = roster_ops.valid_roster(batch, self.now)
         players = roster_ops.player_batch(valid)
         self.store.merge("players", players, lambda t: roster_ops.upsert_players(t, players))
-        rows = roster_ops.roster_rows(batch, self.now)
+        rows = with_game_block(roster_ops.roster_rows(batch, self.now))
         if reprocess:
             self.upsert_roster(rows)
         else:

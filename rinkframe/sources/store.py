@@ -14,10 +14,25 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Game-keyed tables are partitioned by season and by a block of consecutive game
+# ids.  Ids carry season, game type and game number, so new games land in the
+# newest blocks and a correction rewrites only its game's block, not the season.
+GAME_BLOCK_SIZE = 100_000
+GAME_PARTITIONS = ("season", "game_block")
+
+
+def with_game_block(df: DataFrame) -> DataFrame:
+    return df.withColumn("game_block", F.floor(F.col("game_id") / F.lit(GAME_BLOCK_SIZE)).cast("long"))
+
+
+def with_game_block_field(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("game_block", T.LongType(), True)])
+
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).

@@ -23,7 +23,13 @@ from rinkframe.operators import events as event_ops
 from rinkframe.operators import merge
 from rinkframe.plans.lakehouse import DEFAULT_RUN_TIME, PBP_PIPELINE
 from rinkframe.sources import schemas
-from rinkframe.sources.store import TableStore, materialize
+from rinkframe.sources.store import (
+    GAME_PARTITIONS,
+    TableStore,
+    materialize,
+    with_game_block,
+    with_game_block_field,
+)
 
 VERSION_FIELDS = (
     ("version_rank", T.IntegerType()),  # 0: payload of the start state, 1: landed file
@@ -38,9 +44,9 @@ def _with_versions(schema: T.StructType) -> T.StructType:
 
 
 STREAM_TABLES = {
-    "play_by_play_raw": (_with_versions(schemas.PLAY_BY_PLAY_RAW), ("season",)),
-    "events": (_with_versions(schemas.EVENTS), ("season",)),
-    "events_bad_records": (schemas.EVENTS_BAD_RECORDS, ("season",)),
+    "play_by_play_raw": (with_game_block_field(_with_versions(schemas.PLAY_BY_PLAY_RAW)), GAME_PARTITIONS),
+    "events": (with_game_block_field(_with_versions(schemas.EVENTS)), GAME_PARTITIONS),
+    "events_bad_records": (with_game_block_field(schemas.EVENTS_BAD_RECORDS), GAME_PARTITIONS),
     "ingestion_state": (schemas.INGESTION_STATE, ()),
 }
 
@@ -93,6 +99,7 @@ class PayloadStream:
 
     def _apply(self, versions: DataFrame) -> None:
         """Upserts bronze, then quarantine, then events from payload versions."""
+        versions = with_game_block(versions)
         keys = ["game_id", "season"]
         self.store.merge(
             "play_by_play_raw", versions,
@@ -101,13 +108,15 @@ class PayloadStream:
         batch = materialize(
             event_ops.event_batch(versions, payload_keys=("game_id", "version_path"), keep=VERSION_COLUMNS)
         )
-        bad = newest_version(event_ops.quarantined_events(batch, self.now, keep=VERSION_COLUMNS),
-                             ["game_id", "event_id"]).drop(*VERSION_COLUMNS)
+        bad = with_game_block(
+            newest_version(event_ops.quarantined_events(batch, self.now, keep=VERSION_COLUMNS),
+                           ["game_id", "event_id"]).drop(*VERSION_COLUMNS)
+        )
         self.store.merge(
             "events_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
         )
-        good = event_ops.good_events(batch, keep=VERSION_COLUMNS)
+        good = with_game_block(event_ops.good_events(batch, keep=VERSION_COLUMNS))
         self.store.merge(
             "events", good, lambda t: newest_version(t.unionByName(good), ["game_id", "event_id"])
         )
