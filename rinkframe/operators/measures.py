@@ -272,3 +272,37 @@ def team_special_teams(shots_with_states: DataFrame) -> DataFrame:
         F.sum("is_sog").cast("long").alias("shots_on_goal"),
         F.sum("is_goal").cast("long").alias("goals"),
     )
+
+
+REBOUND_SECONDS = 3  # a follow-up attempt this soon after a save counts as a rebound
+
+
+def goalie_rebound_control(shots: DataFrame, window_seconds: int = REBOUND_SECONDS) -> DataFrame:
+    """Saves and the rebounds they allowed, per goalie and season.
+
+    A save is a shot on goal that is not a goal, with a known goalie.  It led to
+    a rebound when the next shot attempt of the same game and period (by sort
+    order) belongs to the same shooting team and comes within ``window_seconds``.
+    The window partitions by game and period, so it never holds more than one
+    period of one game.
+    """
+    from rinkframe.functions.labels import clock_seconds
+
+    w = Window.partitionBy("game_id", "period_number").orderBy(
+        F.col("sort_order").asc_nulls_first(), F.col("event_id").asc_nulls_first()
+    )
+    sec = clock_seconds(F.col("time_in_period"))
+    flagged = shots.select(
+        "season", "goalie_player_id", "is_sog", "is_goal",
+        (
+            (F.lead("event_owner_team_id").over(w) == F.col("event_owner_team_id"))
+            & (F.lead(sec).over(w) - sec).between(0, window_seconds)
+        ).alias("followed"),
+    )
+    saves = flagged.where(
+        (F.col("is_sog") == 1) & (F.col("is_goal") == 0) & F.col("goalie_player_id").isNotNull()
+    )
+    return saves.groupBy("season", "goalie_player_id").agg(
+        F.count(F.lit(1)).alias("saves"),
+        F.count_if(F.coalesce(F.col("followed"), F.lit(False))).alias("rebounds"),
+    ).withColumn("rebound_rate", F.try_divide(F.col("rebounds"), F.col("saves")).cast("double"))

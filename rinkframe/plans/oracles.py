@@ -56,6 +56,7 @@ OVER_GOLD_KPIS = (
     "goalie_save_pct_by_strength",
     "shooter_conversion_by_zone",
     "team_special_teams",
+    "goalie_rebound_control",
 )
 OVER_AUDIT = ("dq_run", "dq_run_report")
 VERSIONED = ("stream_payloads", "silver_events_reprocess")

@@ -407,3 +407,7 @@ def shooter_conversion_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def team_special_teams(spark: SparkSession, root: str) -> DataFrame:
     return measures.team_special_teams(with_strength_state(_lh(spark, root).fact_shot_attempt))
+
+
+def goalie_rebound_control(spark: SparkSession, root: str) -> DataFrame:
+    return measures.goalie_rebound_control(_lh(spark, root).fact_shot_attempt)
