@@ -3,6 +3,7 @@
     python -m rinkframe full-refresh --landed /data/landed --store /lake/hockey
     python -m rinkframe stream --landed /data/landed --store /lake/hockey --checkpoint /lake/ckpt/pbp
     python -m rinkframe report kpi_goalie_location_grid --landed /data/landed --out /lake/reports/k1
+    python -m rinkframe report goalie_cells_vs_league --landed /data/landed --store /lake/hockey --out /lake/r/gc
 
 The Spark session comes from the environment (spark-submit or a local default).
 """
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("name", choices=report_names())
     report.add_argument("--landed", required=True)
     report.add_argument("--out", required=True)
+    report.add_argument("--store", default=None, help="read stored tables written by the jobs instead of parsing")
+    report.add_argument("--database", default="rinkframe")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"rinkframe-{args.command}").getOrCreate()
@@ -64,9 +67,21 @@ def main(argv: list[str] | None = None) -> None:
         runner.run(table_path(args.landed, "pbp_landing"), args.checkpoint,
                    max_files_per_trigger=args.max_files_per_trigger)
     else:
+        from contextlib import nullcontext
+
         from rinkframe.plans import reports
 
-        getattr(reports, args.name)(spark, args.landed).write.mode("errorifexists").parquet(args.out)
+        context = nullcontext()
+        if args.store:
+            from rinkframe.plans.stored import StoredLakehouse
+            from rinkframe.sources.landed import LandedTables
+            from rinkframe.sources.store import TableStore
+
+            model = StoredLakehouse(TableStore(spark, args.store, args.database),
+                                    LandedTables.from_dir(spark, args.landed))
+            context = reports.using_model(model)
+        with context:
+            getattr(reports, args.name)(spark, args.landed).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

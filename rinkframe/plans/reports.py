@@ -7,6 +7,9 @@ time, so reruns give identical output.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +32,22 @@ EVENT_STRENGTH_COLUMNS = (
 )
 
 
+_MODEL: ContextVar[Lakehouse | None] = ContextVar("rinkframe_model", default=None)
+
+
 def _lh(spark: SparkSession, root: str) -> Lakehouse:
-    return Lakehouse.from_dir(spark, root)
+    model = _MODEL.get()
+    return model if model is not None else Lakehouse.from_dir(spark, root)
+
+
+@contextmanager
+def using_model(model: Lakehouse):
+    """Runs reports against ``model`` (for example a ``StoredLakehouse``) instead of the landed files."""
+    token = _MODEL.set(model)
+    try:
+        yield model
+    finally:
+        _MODEL.reset(token)
 
 
 # ---- bronze ---------------------------------------------------------------------

@@ -14,6 +14,11 @@ def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def rounded(df, places=9):
+    """Doubles rounded, since sums of doubles depend on the order rows are added."""
+    return df.select(*[F.round(c, places).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
 def test_full_refresh_matches_the_lazy_model_and_reruns_change_nothing(spark, data_root, scratch):
     store = TableStore(spark, f"{scratch}/store", "jobs_test")
     runner = Runner(store, LandedTables.from_dir(spark, data_root))
@@ -89,3 +94,18 @@ def test_stream_result_does_not_depend_on_batch_boundaries(spark, data_root, scr
         stream.run(landing, f"{scratch}/{label}/checkpoint", max_files_per_trigger=per_trigger)
         results[label] = stream.events()
     assert same(results["one"], results["all"])
+
+
+def test_reports_over_the_store_match_the_lazy_model(spark, data_root, scratch):
+    from rinkframe.plans import reports
+    from rinkframe.plans.stored import StoredLakehouse
+
+    store = TableStore(spark, f"{scratch}/stored", "stored_test")
+    landed = LandedTables.from_dir(spark, data_root)
+    Runner(store, landed).full_refresh()
+    for name in ("kpi_goalie_location_grid", "goalie_cells_vs_league", "hits_60_league_rank",
+                 "penalty_cross_filter", "dim_team", "top_players_by_games", "dq_run"):
+        lazy = getattr(reports, name)(spark, data_root)
+        with reports.using_model(StoredLakehouse(store, landed)):
+            stored = getattr(reports, name)(spark, data_root)
+        assert same(rounded(stored.select(*lazy.columns)), rounded(lazy)), name
