@@ -86,6 +86,10 @@ class Runner:
     landed: LandedTables
     now: datetime = DEFAULT_RUN_TIME
 
+    def __post_init__(self) -> None:
+        for table, (schema, parts) in TABLES.items():
+            self.store.declare(table, schema, parts)
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark

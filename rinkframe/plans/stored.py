@@ -23,6 +23,10 @@ class StoredLakehouse(Lakehouse):
 
     def __init__(self, store: TableStore, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME):
         super().__init__(landed, now)
+        from rinkframe.plans.jobs import TABLES
+
+        for table, (schema, parts) in TABLES.items():
+            store.declare(table, schema, parts)
         self.store = store
 
     def _table(self, name: str, columns: list[str] | None = None) -> DataFrame:

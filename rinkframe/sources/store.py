@@ -68,8 +68,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._declared: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
+    def declare(self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+        """Records a table's schema and partitioning, used when it is created or re-registered."""
+        self._declared[table] = (schema, tuple(partition_by))
+
+    def _create(self, table: str, schema: T.StructType, partition_by: tuple[str, ...]) -> None:
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet{parts} "
+            f"LOCATION '{self.location(table)}'"
+        )
+
     def name(self, table: str) -> str:
         if not _NAME.match(table):
             raise ValueError(f"bad table name {table!r}")
@@ -79,20 +91,45 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        """True when the table is in the catalog, registering a stored one on first use.
+
+        A session catalog forgets tables when the session ends; the data stays
+        under the root, so a table found there is registered again (schema and
+        partitioning are read from the files) and its partitions recovered.
+        """
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return True
+        if not self._has_data(self.location(table)):
+            return False
+        if table in self._declared:
+            self._create(table, *self._declared[table])
+        else:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING parquet LOCATION '{self.location(table)}'"
+            )
+        if self.partition_columns(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        return True
+
+    def _has_data(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return False
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return any(not n.startswith(("_", ".")) for n in names)
 
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.name(table))
 
     def ensure(self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
         """Creates an empty table with ``schema`` unless it exists."""
+        self._declared.setdefault(table, (schema, tuple(partition_by)))
         if self.exists(table):
             return
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet{parts} "
-            f"LOCATION '{self.location(table)}'"
-        )
+        self._create(table, schema, tuple(partition_by))
 
     def add_missing_columns(self, table: str, schema: T.StructType) -> list[str]:
         """Adds, in place, the columns of ``schema`` the table lacks; old rows read NULL.

@@ -67,6 +67,8 @@ class PayloadStream:
 
     def __init__(self, store: TableStore, scheduled_games: DataFrame, now: datetime = DEFAULT_RUN_TIME):
         self.store = store
+        for table, (schema, parts) in STREAM_TABLES.items():
+            store.declare(table, schema, parts)
         self.spark: SparkSession = store.spark
         self._scheduled_plan = scheduled_games.select("season", "game_id").distinct()
         self._scheduled: DataFrame | None = None
