@@ -52,91 +52,113 @@ def using_model(model: Lakehouse):
 
 # ---- bronze ---------------------------------------------------------------------
 def schedule_load(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-season games listed in every landed schedule file, one row per listing (duplicates kept)."""
     return _lh(spark, root).schedule_games
 
 
 def schedule_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and first and last game date of the loaded schedule."""
     return schedule.schedule_summary(_lh(spark, root).schedule_games)
 
 
 def pending_games(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled regular-season games with no bronze payload yet."""
     return _lh(spark, root).pending_games
 
 
 def payload_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The newest landed file of each pending game, shaped as a bronze row."""
     return _lh(spark, root).landed_payloads
 
 
 def payload_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze after the ingest: earlier payloads plus the newest files of pending games."""
     return _lh(spark, root).bronze
 
 
 def payload_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze after applying the newest landed file of every scheduled game, loaded or not."""
     return _lh(spark, root).reprocessed_bronze
 
 
 def ingestion_state_seed(spark: SparkSession, root: str) -> DataFrame:
+    """Progress markers with the schedule loader's row added when missing."""
     return _lh(spark, root).ingestion_state_seeded
 
 
 def ingestion_state_advance(spark: SparkSession, root: str) -> DataFrame:
+    """Progress markers with the payload ingest stamped with the run date and time."""
     return _lh(spark, root).ingestion_state_advanced
 
 
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every JSON field path of the stored and landed payloads, its value kinds and document count."""
     return _lh(spark, root).payload_field_inventory()
 
 
 def payload_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze payloads with and without a roster."""
     return profile.payload_field_coverage(_lh(spark, root).bronze)
 
 
 # ---- silver events --------------------------------------------------------------
 def silver_events_load(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events: one validated, de-duplicated row per game event."""
     return _lh(spark, root).events
 
 
 def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows rejected by the silver load, with their ordered error codes."""
     return _lh(spark, root).event_quarantine
 
 
 def event_error_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every de-duplicated event row with its error codes and whether it is rejected."""
     return event_ops.error_tags(_lh(spark, root).event_batch)
 
 
 def payload_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Every play of every bronze payload with its array position and typed ids."""
     return event_ops.payload_plays(_lh(spark, root).bronze)
 
 
 def event_scores_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Every play with the game's last known score carried forward."""
     return event_ops.scores_filled(_lh(spark, root).bronze)
 
 
 def latest_event_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every play across all stored and landed payload versions."""
     return _lh(spark, root).latest_event_versions
 
 
 def silver_events_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Events after re-parsing corrected payloads of every game, corrections applied by key."""
     return _lh(spark, root).reprocessed_events
 
 
 def shots_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events that are shot attempts."""
     return event_ops.event_slice(_lh(spark, root).events, "shots")
 
 
 def hits_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events that are hits."""
     return event_ops.event_slice(_lh(spark, root).events, "hits")
 
 
 def penalties_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events that are penalties, delayed penalties included."""
     return event_ops.event_slice(_lh(spark, root).events, "penalties")
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events per event type, as stored."""
     return profile.value_counts(_lh(spark, root).events, "event_type", "events")
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 newest silver events by game and order."""
     newest = profile.latest_rows(_lh(spark, root).events, ["game_id", "sort_order", "event_id"], 20)
     return newest.select(
         "game_id", "event_id", "sort_order", "event_type", "period_number", "time_in_period",
@@ -145,117 +167,144 @@ def latest_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_strength_states(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's decoded situation code and the owning team's strength state."""
     return with_strength_state(_lh(spark, root).events).select(*EVENT_STRENGTH_COLUMNS)
 
 
 def event_score_states(spark: SparkSession, root: str) -> DataFrame:
+    """Each event labelled Leading, Tied or Trailing for the owning team."""
     return with_score_state(_lh(spark, root).events).select("game_id", "event_id", "score_state")
 
 
 # ---- silver rosters ------------------------------------------------------------
 def silver_roster_load(spark: SparkSession, root: str) -> DataFrame:
+    """Valid player-game roster rows of the bronze payloads."""
     return _lh(spark, root).roster
 
 
 def roster_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected roster spots with their ordered error codes."""
     return _lh(spark, root).roster_quarantine
 
 
 def roster_names(spark: SparkSession, root: str) -> DataFrame:
+    """Roster first and last names normalized from text or localized objects."""
     return roster_ops.roster_names(_lh(spark, root).bronze)
 
 
 def players_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The player table after loading the earlier payloads' rosters, then the new ones."""
     return _lh(spark, root).players
 
 
 def games_played(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per season, player and team."""
     return roster_ops.games_played(_lh(spark, root).roster)
 
 
 def top_players_by_games(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 season-player-team rows with the most games."""
     played = roster_ops.games_played(_lh(spark, root).roster)
     order = [F.col("games").desc(), F.col("season"), F.col("player_id"), F.col("team_id")]
     return profile.top_k(played, order, 50)
 
 
 def avg_roster_size(spark: SparkSession, root: str) -> DataFrame:
+    """Average number of rostered players per game."""
     return roster_ops.avg_roster_size(_lh(spark, root).roster)
 
 
 def player_current_team(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's team in their latest rostered game."""
     return roster_ops.player_current_team(_lh(spark, root).roster)
 
 
 def dim_player(spark: SparkSession, root: str) -> DataFrame:
+    """Player dimension with full names."""
     return _lh(spark, root).dim_player
 
 
 def dim_team(spark: SparkSession, root: str) -> DataFrame:
+    """Team dimension: latest and all schedule abbreviations, division and conference."""
     return _lh(spark, root).dim_team
 
 
 def enriched_shot_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Shot attempts with shooter, goalie, team and game descriptions."""
     lh = _lh(spark, root)
     return dimensions.enrich_shot_facts(lh.fact_shot_attempt, lh.dim_player, lh.dim_team, lh.schedule_games)
 
 
 # ---- gold facts and KPIs ---------------------------------------------------------
 def fact_shot_attempt(spark: SparkSession, root: str) -> DataFrame:
+    """Gold shot-attempt fact with outcome flags."""
     return _lh(spark, root).fact_shot_attempt
 
 
 def fact_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Gold penalty fact with major and minor flags."""
     return _lh(spark, root).fact_penalty
 
 
 def fact_hit(spark: SparkSession, root: str) -> DataFrame:
+    """Gold hit fact with hitter and hittee."""
     return _lh(spark, root).fact_hit
 
 
 def shot_grid_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Largest observed grid bins, which fix the half-rink fold."""
     return _lh(spark, root).shot_grid_limits
 
 
 def penalty_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Each penalty as player-taken, player-drawn and team-taken rows."""
     return _lh(spark, root).penalty_roles
 
 
 def shot_span_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Ice-time proxy per game, team and strength state from shot-attempt times."""
     return _lh(spark, root).shot_span_exposure
 
 
 def game_hit_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per 60 proxy minutes per game, team and strength state."""
     return _lh(spark, root).game_hit_rates
 
 
 def kpi_goalie_location_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Shots on goal and goals against each goalie per season and grid cell, folded."""
     return _lh(spark, root).kpi_goalie_location_grid
 
 
 def kpi_penalties_taken_drawn(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties taken and drawn per player and team by state, zone, type and minutes."""
     return _lh(spark, root).kpi_penalties_taken_drawn
 
 
 def kpi_blocks_vs_sog(spark: SparkSession, root: str) -> DataFrame:
+    """Blocked shots and shots on goal per team, season and strength state."""
     return _lh(spark, root).kpi_blocks_vs_sog
 
 
 def kpi_player_shot_miss_map(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and misses per shooter, season, cell and shot type, folded."""
     return _lh(spark, root).kpi_player_shot_miss_map
 
 
 def kpi_hits_60_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per 60 per team, season and strength state (mean of game rates)."""
     return _lh(spark, root).kpi_hits_60_by_state
 
 
 def semantic_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Strength, zone and score-state combinations in the shot fact, with labels."""
     shots = _lh(spark, root).fact_shot_attempt
     return measures.semantic_dimensions(with_score_state(with_strength_state(shots)))
 
 
 # ---- measures -------------------------------------------------------------------------
 def top_goalie_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The ten goalie grid rows with the most shots on goal."""
     k1 = _lh(spark, root).kpi_goalie_location_grid
     order = [F.col("shots").desc()] + [F.col(c).asc_nulls_first() for c in
                                        ("season", "goalie_player_id", "x_bin", "y_bin")]
@@ -264,34 +313,42 @@ def top_goalie_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_pct_vs_league(spark: SparkSession, root: str) -> DataFrame:
+    """Goalie save percentage per season and shot type against the league (20-shot minimum)."""
     return measures.save_pct_vs_league(_lh(spark, root).fact_shot_attempt, min_shots=20)
 
 
 def save_pct_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Goalie save percentage per season over all shot types against the league."""
     return measures.save_pct_summary(_lh(spark, root).fact_shot_attempt)
 
 
 def qualified_goalies(spark: SparkSession, root: str) -> DataFrame:
+    """Goalies facing at least 200 shots on goal in a season."""
     return _lh(spark, root).qualified_goalies(200)
 
 
 def goalie_cells_vs_league(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified goalies' goal rate per folded cell against the league rate there."""
     return goalie_cells_vs_league_at(spark, root, minimum=200, min_cell=5)
 
 
 def thresholded_miss_map(spark: SparkSession, root: str) -> DataFrame:
+    """Shooter miss rate per folded cell, thin cells and low-volume shooters removed."""
     return measures.thresholded_miss_map(_lh(spark, root).kpi_player_shot_miss_map, min_cell=4, min_season=50)
 
 
 def net_penalties(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties taken, drawn and net per player and season."""
     return measures.net_penalties(_lh(spark, root).penalty_roles)
 
 
 def penalty_mix_vs_league(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's penalty shares by zone, score state and kind beside the league's."""
     return measures.penalty_mix_vs_league(_lh(spark, root).fact_penalty)
 
 
 def hits_60_by_game_state(spark: SparkSession, root: str) -> DataFrame:
+    """Team hits per 60 by strength state and score state together."""
     lh = _lh(spark, root)
     from rinkframe.operators.kpis import hits_60_by_game_state as plan
 
@@ -299,71 +356,87 @@ def hits_60_by_game_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hits_60_league_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Team hits per 60 against the league average, with league rank."""
     return measures.hits_60_league_rank(_lh(spark, root).kpi_hits_60_by_state)
 
 
 def hits_60_by_division(spark: SparkSession, root: str) -> DataFrame:
+    """Team hits per 60 against the division average, with division rank."""
     lh = _lh(spark, root)
     return measures.hits_60_by_division(lh.kpi_hits_60_by_state, lh.landed.teams)
 
 
 def penalty_cross_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Taken, drawn and net per player for every selection of zone, score state and type."""
     return measures.penalty_cross_filter(_lh(spark, root).penalty_roles_with_score_state())
 
 
 # ---- serving views ------------------------------------------------------------------
 def v_fact_shot_attempt(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of shot attempts with renamed ids and a zone label."""
     return views.v_fact_shot_attempt(_lh(spark, root).fact_shot_attempt)
 
 
 def v_fact_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of penalties with the team renamed and a zone label."""
     return views.v_fact_penalty(_lh(spark, root).fact_penalty)
 
 
 def v_fact_hit(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of hits with the team renamed and a zone label."""
     return views.v_fact_hit(_lh(spark, root).fact_hit)
 
 
 def v_goalie_location_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of the goalie grid with goal rate."""
     return views.v_goalie_location_grid(_lh(spark, root).kpi_goalie_location_grid)
 
 
 def v_penalties_taken_drawn(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of penalties taken and drawn with strength columns and zone label."""
     return views.v_penalties_taken_drawn(_lh(spark, root).kpi_penalties_taken_drawn)
 
 
 def v_blocks_vs_sog(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of blocks against shots on goal with strength columns and ratio."""
     return views.v_blocks_vs_sog(_lh(spark, root).kpi_blocks_vs_sog)
 
 
 def v_player_shot_miss_map(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of the shooter miss map."""
     return views.v_player_shot_miss_map(_lh(spark, root).kpi_player_shot_miss_map)
 
 
 def v_hits_60_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Serving view of team hits per 60 with strength columns."""
     return views.v_hits_60_by_state(_lh(spark, root).kpi_hits_60_by_state)
 
 
 def v_goalie_location_grid_league(spark: SparkSession, root: str) -> DataFrame:
+    """League goal rate per season and folded cell, pooled over all goalies."""
     return _lh(spark, root).v_goalie_location_grid_league
 
 
 # ---- audit ---------------------------------------------------------------------------
 # the audit reads silver events and every fact from many branches: compute silver once
 def dq_run(spark: SparkSession, root: str) -> DataFrame:
+    """This run's data-quality audit rows over the three facts and five KPI tables."""
     return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_results()
 
 
 def dq_failure_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 50 failing rows per fact check, smallest keys first."""
     return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_failure_samples()
 
 
 def dq_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """This run's audit rows by status and failures, numbered."""
     lh = Lakehouse.from_dir(spark, root, checkpoint_silver=True)
     return quality.dq_run_report(lh.dq_results(), lh.now)
 
 
 def fact_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of every duplicated key in the shot-attempt fact."""
     return quality.fact_duplicate_keys(_lh(spark, root).fact_shot_attempt)
 
 
@@ -414,17 +487,21 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- further measures of the same model ------------------------------------------------
 def goalie_save_pct_by_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Goalie save percentage by the shooting team's strength state against the league."""
     shots = with_strength_state(_lh(spark, root).fact_shot_attempt)
     return measures.goalie_save_pct_by_strength(shots, min_shots=20)
 
 
 def shooter_conversion_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Shots on goal, goals and conversion per shooter, season and zone."""
     return measures.shooter_conversion_by_zone(_lh(spark, root).fact_shot_attempt)
 
 
 def team_special_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Shot attempts, shots on goal and goals per team and season by strength situation."""
     return measures.team_special_teams(with_strength_state(_lh(spark, root).fact_shot_attempt))
 
 
 def goalie_rebound_control(spark: SparkSession, root: str) -> DataFrame:
+    """Saves per goalie and season, and how many allowed a quick same-team follow-up."""
     return measures.goalie_rebound_control(_lh(spark, root).fact_shot_attempt)
