@@ -68,6 +68,7 @@ def test_good_bad_split_partitions_the_batch(spark):
 
 
 def test_bad_bodies_give_one_null_row(spark):
+    # deliberately broken bodies, made up for the test: empty, an error page, truncated JSON
     docs = [(5, ""), (6, "<html>error</html>"), (7, '{"plays": [{"eventId": 1'), (8, payload(8, []))]
     b = E.event_batch(bronze(spark, docs))
     got = sorted((r.game_id, r.event_id, r.dq_errors[:2]) for r in b.collect())

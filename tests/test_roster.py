@@ -30,7 +30,7 @@ def test_names_and_validity(spark):
         spot(6, "First", "Copy"),
         spot(6, "Second", "Copy"),
     ])
-    b = bronze(spark, [(1, doc), (2, "not json")])
+    b = bronze(spark, [(1, doc), (2, "not json")])  # the second body is made-up broken text
     names = {r.spot_index: (r.first_name, r.last_name) for r in R.roster_names(b).collect()}
     assert names[0] == ("Ann", "Öberg")
     assert names[1] == ('{"fr":"Anne"}', "Lee")
