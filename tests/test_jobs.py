@@ -29,6 +29,23 @@ def test_full_refresh_matches_the_lazy_model_and_reruns_change_nothing(spark, da
     k1 = store.read("kpi_goalie_location_grid")
     assert same(k1, lh.kpi_goalie_location_grid.select(*k1.columns))
     assert spark.sql("SELECT count(*) AS n FROM shots_slice").collect()[0].n == lh.fact_shot_attempt.count()
+    from rinkframe.operators import views
+
+    pairs = {
+        "v_fact_shot_attempt": views.v_fact_shot_attempt(store.read("fact_shot_attempt")),
+        "v_fact_penalty": views.v_fact_penalty(store.read("fact_penalty")),
+        "v_fact_hit": views.v_fact_hit(store.read("fact_hit")),
+        "v_goalie_location_grid": views.v_goalie_location_grid(store.read("kpi_goalie_location_grid")),
+        "v_goalie_location_grid_league": views.v_goalie_location_grid_league(store.read("kpi_goalie_location_grid")),
+        "v_penalties_taken_drawn": views.v_penalties_taken_drawn(store.read("kpi_penalties_taken_drawn")),
+        "v_blocks_vs_sog": views.v_blocks_vs_sog(store.read("kpi_blocks_vs_sog")),
+        "v_player_shot_miss_map": views.v_player_shot_miss_map(store.read("kpi_player_shot_miss_map")),
+        "v_hits_60_by_state": views.v_hits_60_by_state(store.read("kpi_hits_60_by_state")),
+    }
+    for name, expected in pairs.items():
+        registered = spark.table(name)
+        assert registered.columns == expected.columns, name
+        assert same(registered, expected), name
     before = {t: store.read(t).count() for t in ("play_by_play_raw", "events", "player_game_roster", "players")}
     second = runner.full_refresh(datetime(2025, 4, 22, tzinfo=timezone.utc)).collect()
     assert {(r.table_name, r.test_name): (r.status, r.fail_count, r.total_count) for r in second} == first
