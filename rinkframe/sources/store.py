@@ -55,6 +55,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _strip_scheme(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path or "").rstrip("/")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -70,6 +74,11 @@ class TableStore:
         self.database = database
         self._declared: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
+        location = spark.catalog.getDatabase(database).locationUri
+        if _strip_scheme(location) != _strip_scheme(self.root):
+            raise ValueError(
+                f"database {database!r} already points at {location}, not {self.root}; use another name"
+            )
 
     def declare(self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
         """Records a table's schema and partitioning, used when it is created or re-registered."""
