@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,30 @@ def with_game_block_field(schema: T.StructType) -> T.StructType:
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh local folder is set.
+    A local session that names none gets a fresh local folder.  On a cluster the
+    setting is required: executors cannot read files on another machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="rinkframe-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rinkframe-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def write_scratch(df: DataFrame) -> DataFrame:
+    """Stores ``df`` as Parquet in the shared folder and returns the stored table.
+
+    Unlike ``checkpoint()`` this runs the last stage once, and later reads can
+    prune columns.  The files stay until the shared folder is cleaned.
+    """
+    spark = df.sparkSession
+    path = f"{shared_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
