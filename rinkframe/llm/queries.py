@@ -2,15 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from rinkframe.llm import near_duplicates
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rinkframe.llm import languages, near_duplicates, packing, toxicity
+
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document: CRC-32 of its id as text, modulo ``folds``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return _fold(folds) == fold
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all documents: 3-word shingles, similarity of 0.85 or more."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token sequences of 1024 ids, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def trained_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's labels; one fold of five is never learned from."""
+    labels = _table(spark, root, "labels").where(~_held_out(5, 0))
+    return toxicity.learn_toxicity(_table(spark, root, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, and whether it is in the fold kept for judging the model."""
+    scored = trained_toxicity(spark, root).scored(_table(spark, root, "documents").select("doc_id", "text"))
+    return scored.select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def trained_languages(spark: SparkSession, root: str) -> languages.LanguageFilters:
+    """The language filters of a folder's documents; one fold of four is never learned from."""
+    return languages.learn_languages(_table(spark, root, "documents").where(~_held_out(4, 2)))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, and whether it is in the fold kept for judging the filters."""
+    found = languages.language_of(F.col("text"), trained_languages(spark, root))
+    return (
+        _table(spark, root, "documents").select("doc_id", _held_out(4, 2).alias("held_out"), found.alias("found"))
+        .select("doc_id", "held_out", "found.lang_pred", "found.score")
+    )
