@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkframe.llm import languages, near_duplicates, packing, toxicity
+from rinkframe.llm import (
+    languages,
+    near_duplicates,
+    packing,
+    quality_rules,
+    sharding,
+    toxicity,
+    vector_search,
+)
+from rinkframe.sources.store import shared_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -69,3 +79,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         _table(spark, root, "documents").select("doc_id", _held_out(4, 2).alias("held_out"), found.alias("found"))
         .select("doc_id", "held_out", "found.lang_pred", "found.score")
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth embedding, among all others."""
+    return vector_search.top_matches(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbol, stop-word and repetition measures of every document, and whether it passes the rules."""
+    return quality_rules.judged(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
+    )
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents shuffled into eight shards whose row counts differ by one at most."""
+    folder = f"{shared_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+    shards = sharding.write_shuffled_shards(_table(spark, root, "documents"), folder, shards=8)
+    return shards.select(
+        "row.doc_id", sharding.text_bytes(F.col("row.text")).alias("size"),
+        F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
