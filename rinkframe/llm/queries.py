@@ -10,22 +10,30 @@ from pyspark.sql import functions as F
 
 from rinkframe.llm import (
     languages,
+    license_scan,
     near_duplicates,
     packing,
     quality_rules,
+    sentence_pieces,
     sharding,
     toxicity,
     vector_search,
+    warc_bundles,
 )
 from rinkframe.sources.store import shared_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+
+
 def tokenizer_file() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -95,10 +103,33 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents shuffled into eight shards whose row counts differ by one at most."""
-    folder = f"{shared_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-    shards = sharding.write_shuffled_shards(_table(spark, root, "documents"), folder, shards=8)
+    shards = sharding.write_shuffled_shards(_table(spark, root, "documents"), _new_folder(spark), shards=8)
     return shards.select(
         "row.doc_id", sharding.text_bytes(F.col("row.text")).alias("size"),
         F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to web archives and reads the records back."""
+    folder = _new_folder(spark)
+    index = warc_bundles.write_archives(_table(spark, root, "pages"), folder, date="2025-01-01T00:00:00Z")
+    return warc_bundles.read_archives(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Best-scoring SentencePiece ids of every document, and whether decoding them restores the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+    encoded = sentence_pieces.encode(_table(spark, root, "documents"), model)
+    restored = sentence_pieces.decode(F.col("ids"), model) == F.col("text")
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices of every document, with the words in which they differ from the known wording."""
+    return license_scan.scan_licenses(_table(spark, root, "documents")).select(
+        "doc_id", F.array_distinct("notices.license").alias("licenses"), "notices"
+    )

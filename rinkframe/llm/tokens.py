@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 
 import tiktoken
 
@@ -11,6 +12,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 END_OF_TEXT = "<|endoftext|>"
 
 
+@functools.lru_cache(2)
 def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file: one base64 token and its id per line.
 
