@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         from rinkframe.sources.landed import LandedTables
         from rinkframe.sources.store import TableStore
 
-        runner = Runner(TableStore(spark, args.store, args.database), LandedTables.from_dir(spark, args.landed))
+        store = TableStore(spark, args.store, args.database)
+        runner = Runner(store, LandedTables.from_dir(spark, args.landed), now=None)
         runner.full_refresh().orderBy("table_name", "test_name").show(100, truncate=False)
     elif args.command == "stream":
         from rinkframe.plans.lakehouse import Lakehouse
@@ -62,7 +64,8 @@ def main(argv: list[str] | None = None) -> None:
         from rinkframe.streaming.payload_stream import PayloadStream
 
         lh = Lakehouse.from_dir(spark, args.landed)
-        runner = PayloadStream(TableStore(spark, args.store, args.database), lh.schedule_games, lh.now)
+        store = TableStore(spark, args.store, args.database)
+        runner = PayloadStream(store, lh.schedule_games, datetime.now(timezone.utc))
         runner.start(lh.landed.pbp_raw, lh.landed.ingestion_state)
         runner.run(table_path(args.landed, "pbp_landing"), args.checkpoint,
                    max_files_per_trigger=args.max_files_per_trigger)

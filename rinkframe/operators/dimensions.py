@@ -25,22 +25,26 @@ def dim_player(players: DataFrame) -> DataFrame:
     )
 
 
-def team_abbreviation_pairs(schedule_games: DataFrame, bronze: DataFrame) -> DataFrame:
-    """(team_id, abbrev, game_date, game_id) from bronze headers and schedule rows of a game."""
+def header_teams(bronze: DataFrame) -> DataFrame:
+    """(game_id, home_team_id, away_team_id) from the payloads' headers."""
     header = F.from_json("raw_json", _HEADER_TEAMS)
-    ids = bronze.select("game_id", header["homeTeam"]["id"].alias("home_id"),
-                        header["awayTeam"]["id"].alias("away_id"))
+    return bronze.select("game_id", header["homeTeam"]["id"].alias("home_team_id"),
+                         header["awayTeam"]["id"].alias("away_team_id"))
+
+
+def team_abbreviation_pairs(schedule_games: DataFrame, game_teams: DataFrame) -> DataFrame:
+    """(team_id, abbrev, game_date, game_id) from each game's header teams and schedule rows."""
     listed = schedule_games.select("game_id", "game_date", "home_team", "away_team")
     sides = F.array(
-        F.struct(F.col("home_id").alias("team_id"), F.col("home_team").alias("abbrev")),
-        F.struct(F.col("away_id").alias("team_id"), F.col("away_team").alias("abbrev")),
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team").alias("abbrev")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team").alias("abbrev")),
     )
-    return ids.join(listed, "game_id").select("game_id", "game_date", F.inline(sides))
+    return game_teams.join(listed, "game_id").select("game_id", "game_date", F.inline(sides))
 
 
-def dim_team(schedule_games: DataFrame, bronze: DataFrame, teams: DataFrame) -> DataFrame:
+def dim_team(schedule_games: DataFrame, game_teams: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team id with its latest abbreviation, every abbreviation seen, division, conference."""
-    pairs = team_abbreviation_pairs(schedule_games, bronze).where(F.col("team_id").isNotNull())
+    pairs = team_abbreviation_pairs(schedule_games, game_teams).where(F.col("team_id").isNotNull())
     per_team = pairs.groupBy("team_id").agg(
         F.max_by("abbrev", F.struct("game_date", "game_id", "abbrev")).alias("abbrev"),
         F.array_sort(F.collect_set("abbrev")).alias("abbrevs"),

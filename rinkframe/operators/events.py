@@ -2,16 +2,14 @@
 
 Steps, all lazy and JVM-side:
 
-1. ``explode_plays``   one row per ``plays[]`` item with its array position;
-                       a payload without plays (or not JSON) gives one NULL row
-2. ``shape_events``    typed play fields, details, coordinates and player roles
-3. ``fill_scores``     carries the last known score through the game
-4. ``latest_per_key``  one row per (game_id, event_id): the later array position
-5. ``tag_event_errors``  ordered critical and warning codes; critical rejects
-
-A payload is one whole game, so the windows of steps 3 and 4 partition by game
-(or by game and payload version) and never see more than one document's plays.
-Both windows share the game partitioning, so they cost one shuffle.
+1. ``parse_payload_plays``  one row per ``plays[]`` item with its array position, the
+                            score so far and whether a later item repeats its event;
+                            a payload without plays (or not JSON) gives one NULL row
+2. ``shape_events``         typed play fields, details, coordinates and player roles
+3. ``tag_event_errors``     ordered critical and warning codes; critical rejects
+
+A payload is one whole game, so scores are carried forward and repeats are found with
+array functions inside its row.  Nothing is shuffled between the scan and the result.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkframe.functions.documents import with_document
 from rinkframe.sources.schemas import EVENT_COLUMNS, PAYLOAD_PLAYS_DOC, PLAY_DETAILS
 
 SHOT_TYPES = ("shot-on-goal", "missed-shot", "blocked-shot", "goal")
@@ -60,41 +59,48 @@ QUARANTINE_COLUMNS = (
 )
 
 
-def spread_payloads(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partitions payload rows on ``keys`` before the JSON parse.
+def _scores(field: str) -> Column:
+    """(sort_order, play_index, score) of the plays whose details hold a score."""
+    scores = F.transform("plays", lambda play, i: F.struct(
+        play["sortOrder"].alias("sort_order"), i.alias("play_index"),
+        F.from_json(F.when(play["details"].contains(field), play["details"]), f"{field} int")[field].alias("score"),
+    ))
+    return F.filter(scores, lambda s: s["score"].isNotNull())
 
-    Parsing is the costly step, so it runs in as many tasks as the session's
-    shuffle partitions (an explicit count, which adaptive execution does not
-    coalesce) instead of one task per input split.  Shuffling the compact JSON
-    text is cheaper than shuffling the exploded rows, and the partitioning
-    already satisfies the per-document windows that follow, so they add no
-    shuffle of their own.  Keys name one document (a game, or a game and a
-    file), so a game polled many times still spreads over many tasks.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
-
-
-def parse_payload_plays(
-    bronze: DataFrame, keep: Sequence[str] = (), payload_keys: Sequence[str] = ("game_id",)
-) -> DataFrame:
-    """One row per ``plays[]`` item: header ids, ``play_index`` and the play struct."""
-    # parse once into a column, then explode: a generator next to other
-    # from_json projections would re-parse the whole document for every play
-    parsed = spread_payloads(bronze, payload_keys).select(
-        "game_id", "season", "source_url", "ingested_at", *keep,
-        F.from_json("raw_json", PAYLOAD_PLAYS_DOC).alias("_doc"),
+
+def _last_score(scores: str) -> Column:
+    """The last score at or before a play: by sort order (NULL first), then array position."""
+    here = F.struct(F.col("play.sortOrder").alias("sort_order"), "play_index")
+    before = F.filter(scores, lambda s: F.struct(s["sort_order"], s["play_index"]) <= here)
+    return F.array_max(before)["score"]
+
+
+def parse_payload_plays(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ``plays[]`` item: header ids, ``play_index``, the play struct, the score
+    after it, and ``is_latest`` (no later item of the payload has its event id; NULL is one id)."""
+    head = ["game_id", "season", "source_url", "ingested_at", *keep]
+    games = with_document(bronze.select(*head, "raw_json"), PAYLOAD_PLAYS_DOC, "plays").select(
+        "game_id", F.col("season").try_cast("long").alias("season"), "source_url", "ingested_at", *keep,
+        F.col("document.homeTeam.id").alias("home_team_id"), F.col("document.awayTeam.id").alias("away_team_id"),
+        "plays", F.transform("plays", lambda play: play["eventId"]).alias("ids"),
+        _scores("homeScore").alias("home_scores"), _scores("awayScore").alias("away_scores"),
     )
-    doc = F.col("_doc")
-    return parsed.select(
-        "game_id",
-        F.col("season").try_cast("long").alias("season"),
-        "source_url",
-        "ingested_at",
-        *keep,
-        doc["homeTeam"]["id"].alias("home_team_id"),
-        doc["awayTeam"]["id"].alias("away_team_id"),
-        F.posexplode_outer(doc["plays"]).alias("play_index", "play"),
+    repeats = F.size(F.array_distinct("ids")) < F.size("ids")
+
+    def latest(play: Column, i: Column) -> Column:
+        later = F.slice("ids", i + 2, F.size("ids"))
+        return ~F.col("repeats") | ~F.exists(later, lambda other: other.eqNullSafe(play["eventId"]))
+
+    items = F.transform("plays", lambda play, i: F.struct(play.alias("play"), latest(play, i).alias("is_latest")))
+    ids = ["game_id", "season", "source_url", "ingested_at", *keep, "home_team_id", "away_team_id"]
+    plays = (
+        games.withColumn("repeats", repeats)
+        .select(*ids, "home_scores", "away_scores", F.posexplode_outer(items).alias("play_index", "item"))
+        .select(*ids, "home_scores", "away_scores", "play_index", "item.play", F.coalesce("item.is_latest", F.lit(True)).alias("is_latest"))
+    )
+    return plays.select(
+        *ids, "play_index", "play", "is_latest",
+        _last_score("home_scores").alias("home_score"), _last_score("away_scores").alias("away_score"),
     )
 
 
@@ -125,16 +131,15 @@ def _role(kind: int, type_lc: Column, det: Column) -> Column:
 
 
 def shape_events(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed event columns from exploded plays (before score filling).
+    """Typed event columns from exploded plays.
 
     x and y come from ``details.xCoord/yCoord``, else ``coordinates.x/y``,
-    truncated toward zero.  Raw score snapshots stay in ``home_score_raw`` and
-    ``away_score_raw`` for ``fill_scores``.
+    truncated toward zero.
     """
     p = F.col("play")
     staged = plays.select(
         "season", "game_id", "home_team_id", "away_team_id", "source_url", "ingested_at",
-        "play_index", *keep, p,
+        "play_index", "home_score", "away_score", *keep, p,
         F.from_json(p["details"], PLAY_DETAILS).alias("det"),
     )
     det, type_lc = F.col("det"), F.lower(p["typeDescKey"])
@@ -166,8 +171,8 @@ def shape_events(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         det["typeCode"].alias("penalty_type_code"),
         det["descKey"].alias("penalty_desc_key"),
         det["duration"].alias("penalty_minutes"),
-        det["homeScore"].alias("home_score_raw"),
-        det["awayScore"].alias("away_score_raw"),
+        "home_score",
+        "away_score",
         p["details"].alias("details_json"),
         "source_url",
         "ingested_at",
@@ -176,39 +181,6 @@ def shape_events(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def fill_scores(
-    df: DataFrame,
-    payload_keys: Sequence[str] = ("game_id",),
-    home_raw: str = "home_score_raw",
-    away_raw: str = "away_score_raw",
-) -> DataFrame:
-    """Last known home and away score at or before each play of a payload.
-
-    Order is ``sort_order`` (NULL first) then array position; scores are NULL
-    before the first snapshot.
-    """
-    w = (
-        Window.partitionBy(*payload_keys)
-        .orderBy(F.col("sort_order").asc_nulls_first(), F.col("play_index").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumns(
-        {
-            "home_score": F.last(home_raw, ignorenulls=True).over(w),
-            "away_score": F.last(away_raw, ignorenulls=True).over(w),
-        }
-    )
-
-
-def latest_per_key(df: DataFrame, payload_keys: Sequence[str] = ("game_id",)) -> DataFrame:
-    """One row per event key within a payload: the later array position wins.
-
-    A NULL ``event_id`` is one key per game.
-    """
-    w = Window.partitionBy(*payload_keys, "event_id").orderBy(F.col("play_index").desc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def event_error_codes(df: DataFrame) -> Column:
     type_lc = F.col("event_type_lc")
     checks = [
@@ -243,19 +215,13 @@ def tag_event_errors(df: DataFrame) -> DataFrame:
     return df.withColumns({"dq_errors": event_error_codes(df), "is_bad": is_bad})
 
 
-def event_batch(
-    bronze: DataFrame, payload_keys: Sequence[str] = ("game_id",), keep: Sequence[str] = ()
-) -> DataFrame:
-    """Every de-duplicated event row of the given payloads, tagged, good and bad.
+def event_batch(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every event of each payload, good and bad, tagged; of items with one event id the last.
 
-    ``payload_keys`` names one document: ``game_id`` for a bronze table, or the
-    game plus a version column when several versions of a game are parsed at
-    once (``keep`` carries such columns through).
+    ``keep`` names columns to carry through, such as the version of a payload.
     """
-    keep = tuple(dict.fromkeys([*keep, *[k for k in payload_keys if k != "game_id"]]))
-    shaped = shape_events(parse_payload_plays(bronze, keep, payload_keys), keep)
-    filled = fill_scores(shaped, payload_keys)
-    return tag_event_errors(latest_per_key(filled, payload_keys))
+    plays = parse_payload_plays(bronze, keep).where("is_latest")
+    return tag_event_errors(shape_events(plays, keep))
 
 
 def good_events(batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -274,9 +240,9 @@ def error_tags(batch: DataFrame) -> DataFrame:
 
 def scores_filled(bronze: DataFrame) -> DataFrame:
     """Every exploded play with its carried-forward scores (nothing dropped)."""
-    shaped = shape_events(parse_payload_plays(bronze))
-    return fill_scores(shaped).select(
-        "game_id", "play_index", "sort_order", "event_id", "home_score", "away_score"
+    return parse_payload_plays(bronze).select(
+        "game_id", "play_index", F.col("play.sortOrder").alias("sort_order"), F.col("play.eventId").alias("event_id"),
+        "home_score", "away_score",
     )
 
 
@@ -294,11 +260,7 @@ def latest_event_versions(versions: DataFrame) -> DataFrame:
     array position.  An aggregate, so repeated snapshots of one game combine
     map-side instead of landing in one window partition.
     """
-    plays = parse_payload_plays(
-        versions, keep=("version_time", "version_path"), payload_keys=("game_id", "version_path")
-    ).where(
-        F.col("play.eventId").isNotNull()
-    )
+    plays = parse_payload_plays(versions, keep=("version_time", "version_path")).where(F.col("play.eventId").isNotNull())
     picked = plays.groupBy(F.col("game_id"), F.col("play.eventId").alias("event_id")).agg(
         F.max_by(
             F.struct(

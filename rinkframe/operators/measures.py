@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe.functions.game_state import strength_columns, with_score_state
-from rinkframe.functions.labels import zone_label
+from rinkframe.functions.labels import clock_seconds, zone_label
 
 PENALTY_MIX_DIMENSIONS = ("zone_code", "score_state", "penalty_desc_key")
 
@@ -306,3 +306,38 @@ def goalie_rebound_control(shots: DataFrame, window_seconds: int = REBOUND_SECON
         F.count(F.lit(1)).alias("saves"),
         F.count_if(F.coalesce(F.col("followed"), F.lit(False))).alias("rebounds"),
     ).withColumn("rebound_rate", F.try_divide(F.col("rebounds"), F.col("saves")).cast("double"))
+
+
+def penalty_kill_outcomes(penalties: DataFrame, shots: DataFrame) -> DataFrame:
+    """Goals for and against while a team's penalties ran, and penalties without a goal against.
+
+    A penalty runs for its minutes from the second after it, into the next period if
+    need be, and no goal ends it.  Shootouts and events of unknown time count for nothing.
+    """
+    second = 1200 * (F.col("period_number") - 1) + clock_seconds(F.col("time_in_period"))
+    in_play = F.coalesce(F.col("period_type") != "SO", F.lit(True))
+    owner = F.col("event_owner_team_id")
+    counted = penalties.where(in_play & (F.col("penalty_minutes") > 0) & second.isNotNull())
+    counted = counted.where((owner == F.col("home_team_id")) | (owner == F.col("away_team_id"))).select(
+        "season", "game_id", "event_id", owner.alias("team_id"), second.alias("begins"),
+        (second + F.col("penalty_minutes") * 60).alias("ends"),
+    )
+    goals = shots.where(in_play & (F.col("is_goal") == 1) & second.isNotNull() & owner.isNotNull()).select(
+        "game_id", owner.alias("scorer"), second.alias("second")
+    )
+    # a game has a handful of goals, so each penalty looks through its game's list
+    scored = goals.groupBy("game_id").agg(F.collect_list(F.struct("scorer", "second")).alias("goals"))
+
+    def during(goal: Column) -> Column:
+        return (goal["second"] > F.col("begins")) & (goal["second"] <= F.col("ends"))
+
+    own = F.filter("goals", lambda goal: during(goal) & (goal["scorer"] == F.col("team_id")))
+    other = F.filter("goals", lambda goal: during(goal) & (goal["scorer"] != F.col("team_id")))
+    each = counted.join(scored, "game_id", "left").select(
+        "season", "team_id", F.coalesce(F.size(own), F.lit(0)).alias("goals_for"),
+        F.coalesce(F.size(other), F.lit(0)).alias("goals_against"),
+    )
+    return each.groupBy("season", "team_id").agg(
+        F.count("*").alias("penalties"), F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
+        F.count_if(F.col("goals_against") == 0).alias("killed"),
+    )

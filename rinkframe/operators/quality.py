@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rinkframe.functions.game_state import padded_situation_code
 from rinkframe.operators.events import SHOT_TYPES, add_missing_event_type_lc
 from rinkframe.operators.facts import FACT_KEYS
+from rinkframe.sources.schemas import GAME_RESULT
 
 FACT_LAYER, KPI_LAYER = "gold_fact", "gold_kpi"
 VALID_ZONES = ("O", "D", "N")
@@ -240,3 +241,51 @@ def dq_run_report(results: DataFrame, run_ts: datetime) -> DataFrame:
         F.col("status").desc(), F.col("fail_count").desc(), F.col("table_name"), F.col("test_name")
     )
     return run.select(F.row_number().over(w).cast("int").alias("position"), *results.columns)
+
+
+def final_score_audit(bronze: DataFrame, shots: DataFrame) -> DataFrame:
+    """Recorded goals of every finished game beside its official score.
+
+    A shootout win counts as one goal of the winner.  ``matches`` is NULL if a score or
+    a team id is missing; goals without an owner count for nobody.
+    """
+    text = F.rtrim(F.col("raw_json"), F.lit(" \t\r\n"))
+    document = F.when(text.endswith("}"), F.from_json("raw_json", GAME_RESULT))
+    games = (
+        bronze.select(F.col("season").try_cast("long").alias("season"), "game_id", document.alias("game"))
+        .where("game.gameState = 'OFF'")
+        .select("season", "game_id", "game.homeTeam", "game.awayTeam", F.col("game.periodDescriptor.periodType").alias("ended"))
+    )
+    counted = (F.col("is_goal") == 1) & F.coalesce(F.col("period_type") != "SO", F.lit(True))
+    goals = shots.where(counted).groupBy("game_id", "event_owner_team_id").count()
+    goals = goals.groupBy("game_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("event_owner_team_id").isNotNull(), F.struct("event_owner_team_id", "count")))).alias("goals")
+    )
+
+    def side(own: str, other: str) -> Column:
+        team = F.col(own)
+        won = (F.col("ended") == "SO") & (team["score"] > F.col(other)["score"])
+        recorded = F.coalesce(F.try_element_at("goals", team["id"]), F.lit(0)) + F.when(won, 1).otherwise(0)
+        return F.when(team["id"].isNotNull(), recorded)
+
+    scored = games.join(goals, "game_id", "left").select(
+        "season", "game_id", F.col("homeTeam.score").alias("home_score"), F.col("awayTeam.score").alias("away_score"),
+        side("homeTeam", "awayTeam").alias("home_goals"), side("awayTeam", "homeTeam").alias("away_goals"),
+    )
+    differences = F.abs(F.col("home_score") - F.col("home_goals")) + F.abs(F.col("away_score") - F.col("away_goals"))
+    return scored.withColumn("matches", differences == 0)
+
+
+def audit_drift(results: DataFrame, previous: datetime, current: datetime) -> DataFrame:
+    """Two runs of the audit side by side, check by check."""
+
+    def run(at: datetime, prefix: str) -> DataFrame:
+        rows = results.where(F.col("run_ts") == F.lit(at).cast("timestamp"))
+        values = ("run_ts", "status", "fail_count", "fail_rate")
+        return rows.select("table_name", "test_name", *[F.col(c).alias(f"{prefix}{c}") for c in values])
+
+    both = run(previous, "previous_").join(run(current, ""), ["table_name", "test_name"])
+    return both.select(
+        "table_name", "test_name", "previous_run_ts", "run_ts", "previous_status", "status", "previous_fail_count",
+        "fail_count", "previous_fail_rate", "fail_rate", (F.col("fail_rate") - F.col("previous_fail_rate")).alias("fail_rate_change"),
+    )

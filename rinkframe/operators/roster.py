@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rinkframe.operators.events import spread_payloads
+from rinkframe.functions.documents import with_document
 from rinkframe.operators.merge import GREATEST, SOURCE_UNLESS_NULL, distinct_by_key, upsert
-from rinkframe.sources.schemas import PAYLOAD_ROSTER_DOC, PLAYER_GAME_ROSTER, PLAYERS, ROSTER_BAD_RECORDS
+from rinkframe.sources.schemas import (
+    PAYLOAD_ROSTER_DOC,
+    PLAYER_GAME_ROSTER,
+    PLAYERS,
+    ROSTER_BAD_RECORDS,
+    ROSTER_SPOT,
+)
 
 ROSTER_KEYS = ("game_id", "player_id")
 
@@ -34,36 +41,31 @@ PLAYER_RULES = {
 }
 
 
-def normalize_name(name: Column) -> Column:
-    """A name sent as text stays as sent; a localized object gives its ``default``.
-
-    An object without ``default`` keeps its compact JSON text.  No trimming,
-    case change or accent folding.
-    """
-    is_object = name.startswith("{")
-    return F.when(is_object, F.coalesce(F.get_json_object(name, "$.default"), name)).otherwise(name)
+LOCALIZED = T.StructType([
+    T.StructField(name, T.StructType([T.StructField("default", T.StringType())])) for name in ("firstName", "lastName")
+])
 
 
 def parse_roster_spots(bronze: DataFrame, outer: bool = True) -> DataFrame:
     """One row per ``rosterSpots[]`` item with ``spot_index``.
 
-    With ``outer`` a payload without spots (or not JSON) gives one NULL row.
+    With ``outer`` a payload without spots (or not JSON) gives one NULL row.  A name sent
+    as text stays exactly as sent.  A localized object gives its ``default``, and its
+    compact JSON text if it has none.  A spot that is no object has only NULL fields.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    # parse once into a column, then explode (see events.parse_payload_plays)
-    parsed = spread_payloads(bronze, ["game_id"]).select(
-        "game_id", "season", "source_url", "ingested_at",
-        F.from_json("raw_json", PAYLOAD_ROSTER_DOC).alias("_doc"),
+    parsed = with_document(
+        bronze.select("game_id", "season", "source_url", "ingested_at", "raw_json"), PAYLOAD_ROSTER_DOC, "rosterSpots"
     )
-    doc = F.col("_doc")
     spots = parsed.select(
         "game_id",
         F.col("season").try_cast("long").alias("season"),
         "source_url",
         "ingested_at",
-        F.try_to_date(doc["gameDate"]).alias("game_date"),
-        explode(doc["rosterSpots"]).alias("spot_index", "spot"),
+        F.try_to_date(F.col("document.gameDate")).alias("game_date"),
+        explode("rosterSpots").alias("spot_index", "text"),
     )
+    spots = spots.withColumns({"spot": F.from_json("text", ROSTER_SPOT), "localized": F.from_json("text", LOCALIZED)})
     s = F.col("spot")
     return spots.select(
         "season",
@@ -74,8 +76,8 @@ def parse_roster_spots(bronze: DataFrame, outer: bool = True) -> DataFrame:
         s["sweaterNumber"].alias("sweater_number"),
         s["positionCode"].alias("position_code"),
         s["headshot"].alias("headshot_url"),
-        normalize_name(s["firstName"]).alias("first_name"),
-        normalize_name(s["lastName"]).alias("last_name"),
+        F.coalesce(F.col("localized.firstName.default"), s["firstName"]).alias("first_name"),
+        F.coalesce(F.col("localized.lastName.default"), s["lastName"]).alias("last_name"),
         "source_url",
         "ingested_at",
         "spot_index",
@@ -175,3 +177,24 @@ def player_current_team(roster: DataFrame) -> DataFrame:
     return roster.groupBy("player_id").agg(
         F.max_by(F.struct("team_id", "game_date", "game_id"), F.struct("game_date", "game_id")).alias("_r")
     ).select("player_id", "_r.team_id", "_r.game_date", "_r.game_id")
+
+
+def player_team_stints(roster: DataFrame) -> DataFrame:
+    """One dated row per unbroken spell of a player with a team.
+
+    Games count in order of (game_date, game_id), without a date first.  ``valid_to`` is
+    the day the next spell begins, NULL for the last one.
+    """
+    games = Window.partitionBy("player_id").orderBy(F.col("game_date").asc_nulls_first(), "game_id")
+    before = F.lag(F.struct("team_id")).over(games)
+    starts = (before.isNull() | ~before["team_id"].eqNullSafe(F.col("team_id"))).cast("int")
+    stints = (
+        roster.select("player_id", "game_id", "game_date", "team_id", starts.alias("starts"))
+        .withColumn("stint", F.sum("starts").over(games).cast("int"))
+        .groupBy("player_id", "stint").agg(
+            F.first("team_id").alias("team_id"), F.min_by("game_date", F.struct("game_date", "game_id")).alias("valid_from"),
+            F.count("*").alias("games"),
+        )
+    )
+    later = F.lead("valid_from").over(Window.partitionBy("player_id").orderBy("stint"))
+    return stints.select("player_id", "stint", "team_id", "valid_from", later.alias("valid_to"), "games")

@@ -4,18 +4,21 @@ Stage order follows the model: schedule, bronze ingest, silver events, silver
 rosters, gold facts, KPIs, serving views, data-quality audit.  On the nightly
 path the sources hold only games the target lacks, so the keyed upserts reduce
 to appends and no stored partition is rewritten; reprocessing and streaming
-merge and rewrite only the (season, game block) partitions they touch.  Within a stage,
-quarantine and player tables are written before events and rosters (a game
-counts as processed once it appears there), and progress markers last.  Each
-stage is idempotent on reruns: loaded games are skipped and upserts replace
-rows by key, so a restart after a failed stage duplicates nothing (the schedule
-load is append-only by design).
+merge and rewrite only the (season, game block) partitions they touch.
+
+The start and end of every stage are stored.  A run that fails is taken up again
+at the failed stage by the next start, under the time at which it first began.
+Every stage can be repeated after a failure at any of its writes: loaded games
+and rows of the same run are skipped or replaced.  Within a stage, quarantine
+and player tables are written before events and rosters (a game counts as
+processed once it appears there), and progress markers last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +45,8 @@ from rinkframe.sources.landed import LandedTables
 from rinkframe.sources.store import (
     GAME_PARTITIONS,
     TableStore,
-    materialize,
+    season_first,
+    write_scratch,
     with_game_block,
     with_game_block_field,
 )
@@ -59,6 +63,23 @@ TABLES = {
     "roster_bad_records": (with_game_block_field(schemas.ROSTER_BAD_RECORDS), GAME_PARTITIONS),
     "dq_results": (schemas.DQ_RESULTS, ()),
     "dq_failures": (schemas.DQ_FAILURES, ()),
+    "stage_log": (schemas.STAGE_LOG, ()),
+}
+# The stages that write tables, in order, and the table that each is named for.
+STAGES = {
+    "schedule_load": "schedule_games",
+    "payload_ingest": "play_by_play_raw",
+    "silver_events_load": "events",
+    "silver_roster_load": "player_game_roster",
+    "fact_shot_attempt": "fact_shot_attempt",
+    "fact_penalty": "fact_penalty",
+    "fact_hit": "fact_hit",
+    "kpi_goalie_location_grid": "kpi_goalie_location_grid",
+    "kpi_penalties_taken_drawn": "kpi_penalties_taken_drawn",
+    "kpi_blocks_vs_sog": "kpi_blocks_vs_sog",
+    "kpi_player_shot_miss_map": "kpi_player_shot_miss_map",
+    "kpi_hits_60_by_state": "kpi_hits_60_by_state",
+    "dq_run": "dq_results",
 }
 FACT_TABLES = ("fact_shot_attempt", "fact_penalty", "fact_hit")
 
@@ -80,13 +101,20 @@ def upgrade_events_table(store: TableStore) -> list[str]:
 
 @dataclass
 class Runner:
-    """Runs the jobs of one store against one set of landed tables."""
+    """Runs the jobs of one store against one set of landed tables.
+
+    ``now`` stamps the rows; None takes the clock when a run begins.  ``reached`` is
+    called with the name of each write inside a stage before the next one, so that an
+    outage can be rehearsed.
+    """
 
     store: TableStore
     landed: LandedTables
-    now: datetime = DEFAULT_RUN_TIME
+    now: datetime | None = DEFAULT_RUN_TIME
+    reached: Callable[[str], None] = lambda step: None
 
     def __post_init__(self) -> None:
+        self.now = self.now or _clock()
         for table, (schema, parts) in TABLES.items():
             self.store.declare(table, schema, parts)
 
@@ -96,24 +124,25 @@ class Runner:
 
     # ---- bronze --------------------------------------------------------------------
     def bootstrap(self) -> None:
-        """Seeds bronze and progress markers from the landed tables when the store is new."""
-        if not self.store.exists("ingestion_state"):
-            ensure(self.store, "ingestion_state")
-            self.store.append(self.landed.ingestion_state, "ingestion_state")
-        if not self.store.exists("play_by_play_raw"):
-            ensure(self.store, "play_by_play_raw")
-            self.store.append(with_game_block(self.landed.pbp_raw), "play_by_play_raw")
+        """Seeds bronze and progress markers from the landed tables: the rows that the store lacks."""
+        ensure(self.store, "ingestion_state")
+        self.store.append_missing(self.landed.ingestion_state, "ingestion_state", ["pipeline_name"])
+        ensure(self.store, "play_by_play_raw")
+        self.reached("bronze created")
+        self.store.append_missing(with_game_block(self.landed.pbp_raw), "play_by_play_raw", ["game_id", "season"])
 
     def schedule_job(self) -> DataFrame:
-        """Appends every landed schedule file's regular-season games; seeds its marker."""
+        """Appends every landed schedule file's regular-season games, once per run; seeds its marker."""
         ensure(self.store, "schedule_games")
-        rows = materialize(schedule.load_schedule(self.landed.schedule_docs, self.now))
-        self.store.append(rows, "schedule_games")
+        this_run = F.col("ingested_at") == F.lit(self.now).cast("timestamp")
+        if self.store.read("schedule_games").where(this_run).isEmpty():
+            self.store.append(schedule.load_schedule(self.landed.schedule_docs, self.now), "schedule_games")
+        self.reached("schedule appended")
         state = merge.seed_ingestion_state(
             self.store.read("ingestion_state"), SCHEDULE_PIPELINE, SCHEDULE_START_DATE, self.now
         )
         self.store.replace_partitions(state, "ingestion_state")
-        return rows
+        return self.store.read("schedule_games").where(this_run)
 
     def ingest_job(self, reprocess: bool = False) -> None:
         """Upserts the newest landed payload of pending games (every scheduled game when reprocessing)."""
@@ -121,8 +150,9 @@ class Runner:
         games = self.store.read("schedule_games")
         if not reprocess:
             games = bronze_ops.pending_games(games, self.store.read("play_by_play_raw"))
-        source = materialize(with_game_block(bronze_ops.newest_landed_payloads(self.landed.pbp_landing, games)))
+        source = with_game_block(bronze_ops.newest_landed_payloads(self.landed.pbp_landing, games))
         if reprocess:
+            source = write_scratch(source)
             self.store.merge(
                 "play_by_play_raw", source,
                 lambda target: with_game_block(bronze_ops.upsert_payloads(target, source)),
@@ -130,6 +160,7 @@ class Runner:
         else:
             # pending games have no bronze row, so the upsert only inserts: append, rewrite nothing
             self.store.append(source, "play_by_play_raw")
+        self.reached("payloads stored")
         state = merge.advance_ingestion_state(self.store.read("ingestion_state"), PBP_PIPELINE, self.now)
         self.store.replace_partitions(state, "ingestion_state")
 
@@ -147,12 +178,13 @@ class Runner:
         if not reprocess:
             done = self.store.read("events").select("game_id").distinct()
             bronze = bronze.join(done, "game_id", "left_anti")
-        batch = materialize(event_ops.event_batch(bronze))
+        batch = write_scratch(event_ops.event_batch(bronze))
         bad = with_game_block(event_ops.quarantined_events(batch, self.now))
         self.store.merge(
             "events_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
         )
+        self.reached("events quarantined")
         good = with_game_block(event_ops.good_events(batch))
         if reprocess:
             self.store.merge("events", good, lambda t: merge.upsert(t, good, ["game_id", "event_id"]))
@@ -169,15 +201,19 @@ class Runner:
         if not reprocess:
             done = self.store.read("player_game_roster").select("game_id").distinct()
             bronze = bronze.join(done, "game_id", "left_anti")
-        batch = materialize(roster_ops.roster_batch(bronze))
+        batch = write_scratch(roster_ops.roster_batch(bronze))
         bad = with_game_block(roster_ops.quarantined_roster(batch, self.now))
         self.store.merge(
             "roster_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "player_id"], null_safe=True),
         )
-        valid = roster_ops.valid_roster(batch, self.now)
-        players = roster_ops.player_batch(valid)
-        self.store.merge("players", players, lambda t: roster_ops.upsert_players(t, players))
+        self.reached("roster quarantined")
+        # Games of the earlier load come first, as the player table keeps what was known before.
+        valid, earlier = roster_ops.valid_roster(batch, self.now), self.landed.pbp_raw.select("game_id")
+        for part in (valid.join(earlier, "game_id", "left_semi"), valid.join(earlier, "game_id", "left_anti")):
+            players = write_scratch(roster_ops.player_batch(part.select(*valid.columns)))
+            self.store.merge("players", players, lambda t: roster_ops.upsert_players(t, players))
+        self.reached("players stored")
         rows = with_game_block(roster_ops.roster_rows(batch, self.now))
         if reprocess:
             self.upsert_roster(rows)
@@ -197,48 +233,115 @@ class Runner:
         )
 
     # ---- gold ------------------------------------------------------------------------------
-    def facts_job(self) -> None:
-        events = self.store.read("events")
-        self.store.replace(facts.fact_shot_attempt(events), "fact_shot_attempt")
-        self.store.replace(facts.fact_penalty(events), "fact_penalty")
-        self.store.replace(facts.fact_hit(events), "fact_hit")
+    def fact_job(self, name: str) -> None:
+        """Rebuilds one fact table, stored by season so that a season's report reads one folder."""
+        self.store.replace(getattr(facts, name)(self.store.read("events")), name, partition_by=("season",))
 
-    def kpi_job(self) -> None:
+    def kpi_job(self, name: str) -> None:
+        """Rebuilds one KPI table from the stored facts."""
         shots = self.store.read("fact_shot_attempt")
-        hits = self.store.read("fact_hit")
-        roles = kpis.penalty_roles(self.store.read("fact_penalty"))
-        rates = kpis.game_hit_rates(hits, kpis.shot_span_exposure(shots))
-        self.store.replace(kpis.kpi_goalie_location_grid(shots), "kpi_goalie_location_grid")
-        self.store.replace(kpis.kpi_penalties_taken_drawn(roles), "kpi_penalties_taken_drawn")
-        self.store.replace(kpis.kpi_blocks_vs_sog(shots), "kpi_blocks_vs_sog")
-        self.store.replace(kpis.kpi_player_shot_miss_map(shots), "kpi_player_shot_miss_map")
-        self.store.replace(kpis.kpi_hits_60_by_state(rates), "kpi_hits_60_by_state")
+        if name == "kpi_penalties_taken_drawn":
+            rows = kpis.kpi_penalties_taken_drawn(kpis.penalty_roles(self.store.read("fact_penalty")))
+        elif name == "kpi_hits_60_by_state":
+            rates = kpis.game_hit_rates(self.store.read("fact_hit"), kpis.shot_span_exposure(shots))
+            rows = kpis.kpi_hits_60_by_state(rates)
+        else:
+            rows = getattr(kpis, name)(shots)
+        self.store.replace(rows, name)
 
     def views_job(self) -> list[str]:
         return serving.publish_views(self.store)
 
     def dq_job(self, run_ts: datetime | None = None) -> DataFrame:
-        """Appends this run's audit rows and failure samples; returns the run's rows."""
+        """Appends this run's audit rows and failure samples; returns the run's rows.
+
+        Rows that an earlier try of the same run has left are replaced.
+        """
         run_ts = run_ts or self.now
-        for table in ("dq_results", "dq_failures"):
-            ensure(self.store, table)
-        fact_tables = {name: self.store.read(name) for name in FACT_TABLES}
+        this_run = F.col("run_ts") == F.lit(run_ts).cast("timestamp")
+        stored_facts = {name: self.store.read(name) for name in FACT_TABLES}
+        fact_tables = {name: fact.select(*season_first(fact.columns)) for name, fact in stored_facts.items()}
         kpi_tables = {
             name: self.store.read(name) if self.store.exists(name) else None for name in quality.KPI_TABLES
         }
-        results = quality.dq_results(fact_tables, kpi_tables, self.store.read("events"), run_ts)
-        self.store.append(results, "dq_results")
-        self.store.append(quality.failure_samples(fact_tables, run_ts), "dq_failures")
-        return self.store.read("dq_results").where(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
+        found = {
+            "dq_failures": quality.failure_samples(fact_tables, run_ts),
+            "dq_results": quality.dq_results(fact_tables, kpi_tables, self.store.read("events"), run_ts),
+        }
+        for table, rows in found.items():
+            ensure(self.store, table)
+            stored = self.store.read(table)
+            if stored.where(this_run).isEmpty():
+                self.store.append(rows, table)
+            else:
+                self.store.replace_partitions(stored.where(~this_run).unionByName(rows), table)
+            self.reached(f"{table} stored")
+        return self.store.read("dq_results").where(this_run)
 
-    def full_refresh(self, run_ts: datetime | None = None) -> DataFrame:
-        """Every stage in order; returns this run's audit rows."""
-        self.bootstrap()
-        self.schedule_job()
-        self.ingest_job()
+    def audit_loaded_games(self) -> datetime:
+        """Brings events and gold up to date with bronze and audits them; returns the audit's time."""
         self.silver_events_job()
-        self.silver_roster_job()
-        self.facts_job()
-        self.kpi_job()
-        self.views_job()
-        return self.dq_job(run_ts)
+        for name in FACT_TABLES:
+            self.fact_job(name)
+        for name in quality.KPI_TABLES:
+            self.kpi_job(name)
+        begun = _clock()
+        self.dq_job(begun)
+        return begun
+
+    # ---- the nightly run -----------------------------------------------------------------
+    def _log(self, stage: str, finished: bool) -> None:
+        row = self.spark.createDataFrame([(self.now, stage, finished, _clock())], schemas.STAGE_LOG)
+        self.store.append(row.coalesce(1), "stage_log")
+
+    def _finished_stages(self) -> set[str]:
+        """Stages that the last run has finished, if it did not end; its start time is taken over."""
+        ensure(self.store, "stage_log")
+        log = self.store.read("stage_log")
+        last = log.agg(F.max("run_ts")).first()[0]
+        done = {r["stage"] for r in log.where((F.col("run_ts") == F.lit(last)) & F.col("finished")).collect()}
+        if last is None or "dq_run" in done:
+            return set()
+        self.now = last
+        return done
+
+    def full_refresh(self, run_ts: datetime | None = None) -> DataFrame:
+        """Every stage in order, or those that a failed run has left; returns the run's audit rows."""
+        self.now = run_ts or self.now
+        jobs = {name: lambda name=name: self.fact_job(name) for name in FACT_TABLES}
+        jobs |= {name: lambda name=name: self.kpi_job(name) for name in quality.KPI_TABLES}
+        jobs |= {
+            "schedule_load": self.schedule_job, "payload_ingest": self.ingest_job,
+            "silver_events_load": self.silver_events_job, "silver_roster_load": self.silver_roster_job,
+            "dq_run": self.dq_job,
+        }
+        done = self._finished_stages()
+        if not done:
+            self.bootstrap()
+        for stage in STAGES:
+            if stage in done:
+                continue
+            self._log(stage, finished=False)
+            if stage == "dq_run":
+                self.views_job()
+            jobs[stage]()
+            self._log(stage, finished=True)
+        return self.store.read("dq_results").where(F.col("run_ts") == F.lit(self.now).cast("timestamp"))
+
+    def stage_report(self) -> DataFrame:
+        """The last run stage by stage: how often it was begun, its table's rows now, when it finished."""
+        log = self.store.read("stage_log")
+        last = log.where(F.col("run_ts") == F.lit(self.now).cast("timestamp")).groupBy("stage").agg(
+            F.count_if(~F.col("finished")).cast("int").alias("starts"),
+            F.max(F.when(F.col("finished"), F.col("at"))).alias("finished_at"),
+        )
+        counts = None
+        for position, (stage, table) in enumerate(STAGES.items(), 1):
+            rows = self.store.read(table).agg(F.count("*").alias("row_count"))
+            rows = rows.select(F.lit(position).alias("position"), F.lit(stage).alias("stage"), "row_count")
+            counts = rows if counts is None else counts.unionByName(rows)
+        return counts.join(last, "stage").select("position", "stage", "starts", "row_count", "finished_at")
+
+
+def _clock() -> datetime:
+    return datetime.now(timezone.utc)

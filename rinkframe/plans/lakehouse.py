@@ -31,7 +31,7 @@ from rinkframe.operators import (
 )
 from rinkframe.sources.landed import LandedTables
 from rinkframe.sources.schemas import PLAYERS
-from rinkframe.sources.store import materialize
+from rinkframe.sources.store import write_scratch
 
 # a fixed run time keeps repeated runs of the reports identical
 DEFAULT_RUN_TIME = datetime(2025, 4, 21, 6, 0, 0, tzinfo=timezone.utc)
@@ -43,18 +43,18 @@ SCHEDULE_START_DATE = date(2024, 10, 1)
 class Lakehouse:
     """Lazy bronze, silver and gold layers over one set of landed tables."""
 
-    def __init__(self, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME, checkpoint_silver: bool = False):
-        """``checkpoint_silver`` computes the silver event batch once (a reliable
-        checkpoint) for plans that read it from many branches, such as the audit."""
+    def __init__(self, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME, reuse: bool = False):
+        """``reuse`` parses the payloads' events once and stores them in the shared
+        folder, for gold plans that read them from several branches."""
         self.landed = landed
         self.spark: SparkSession = landed.spark
         self.now = now
-        self.checkpoint_silver = checkpoint_silver
+        self.reuse = reuse
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str, now: datetime = DEFAULT_RUN_TIME,
-                 checkpoint_silver: bool = False) -> "Lakehouse":
-        return cls(LandedTables.from_dir(spark, root), now, checkpoint_silver)
+                 reuse: bool = False) -> "Lakehouse":
+        return cls(LandedTables.from_dir(spark, root), now, reuse)
 
     # ---- bronze ---------------------------------------------------------------
     @cached_property
@@ -94,13 +94,22 @@ class Lakehouse:
     # ---- silver events -------------------------------------------------------
     @cached_property
     def event_batch(self) -> DataFrame:
-        batch = event_ops.event_batch(self.bronze)
-        return materialize(batch) if self.checkpoint_silver else batch
+        return event_ops.event_batch(self.bronze)
 
     @cached_property
     def events(self) -> DataFrame:
         return event_ops.good_events(self.event_batch)
 
+    @cached_property
+    def gold_batch(self) -> DataFrame:
+        """The event batch without its raw details, which gold does not use."""
+        batch = self.event_batch.drop("details_json")
+        return write_scratch(batch) if self.reuse else batch
+
+    @cached_property
+    def gold_events(self) -> DataFrame:
+        return self.gold_batch.where(~F.col("is_bad"))
+
     @cached_property
     def event_quarantine(self) -> DataFrame:
         return event_ops.quarantined_events(self.event_batch, self.now)
@@ -108,7 +117,7 @@ class Lakehouse:
     @cached_property
     def reprocessed_events(self) -> DataFrame:
         """Events after re-parsing every game of the corrected bronze table."""
-        corrected = event_ops.good_events(event_ops.event_batch(self.reprocessed_bronze))
+        corrected = write_scratch(event_ops.good_events(event_ops.event_batch(self.reprocessed_bronze)))
         return merge.upsert(self.events, corrected, ["game_id", "event_id"])
 
     # ---- silver rosters ------------------------------------------------------
@@ -136,15 +145,15 @@ class Lakehouse:
     # ---- gold facts ------------------------------------------------------------
     @cached_property
     def fact_shot_attempt(self) -> DataFrame:
-        return facts.fact_shot_attempt(self.events)
+        return facts.fact_shot_attempt(self.gold_events)
 
     @cached_property
     def fact_penalty(self) -> DataFrame:
-        return facts.fact_penalty(self.events)
+        return facts.fact_penalty(self.gold_events)
 
     @cached_property
     def fact_hit(self) -> DataFrame:
-        return facts.fact_hit(self.events)
+        return facts.fact_hit(self.gold_events)
 
     @property
     def facts(self) -> dict[str, DataFrame]:
@@ -195,6 +204,13 @@ class Lakehouse:
     def kpis(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in quality.KPI_TABLES}
 
+    @cached_property
+    def game_teams(self) -> DataFrame:
+        """(game_id, home_team_id, away_team_id) of every payload's header."""
+        if self.reuse:
+            return self.gold_batch.select("game_id", "home_team_id", "away_team_id").distinct()
+        return dimensions.header_teams(self.bronze)
+
     # ---- dimensions ----------------------------------------------------------------
     @cached_property
     def dim_player(self) -> DataFrame:
@@ -202,7 +218,7 @@ class Lakehouse:
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return dimensions.dim_team(self.schedule_games, self.bronze, self.landed.teams)
+        return dimensions.dim_team(self.schedule_games, self.game_teams, self.landed.teams)
 
     # ---- league baselines ----------------------------------------------------------
     @cached_property
@@ -218,7 +234,7 @@ class Lakehouse:
 
     # ---- audit -----------------------------------------------------------------------
     def dq_results(self, run_ts: datetime | None = None) -> DataFrame:
-        return quality.dq_results(self.facts, self.kpis, self.events, run_ts or self.now)
+        return quality.dq_results(self.facts, self.kpis, self.gold_events, run_ts or self.now)
 
     def dq_failure_samples(self, run_ts: datetime | None = None) -> DataFrame:
         return quality.failure_samples(self.facts, run_ts or self.now)

@@ -35,9 +35,14 @@ EVENT_STRENGTH_COLUMNS = (
 _MODEL: ContextVar[Lakehouse | None] = ContextVar("rinkframe_model", default=None)
 
 
-def _lh(spark: SparkSession, root: str) -> Lakehouse:
+def _lh(spark: SparkSession, root: str, reuse: bool = False) -> Lakehouse:
     model = _MODEL.get()
-    return model if model is not None else Lakehouse.from_dir(spark, root)
+    return model if model is not None else Lakehouse.from_dir(spark, root, reuse=reuse)
+
+
+def _gold(spark: SparkSession, root: str) -> Lakehouse:
+    """The model for reports that read facts from several branches: payloads are parsed once."""
+    return _lh(spark, root, reuse=True)
 
 
 @contextmanager
@@ -231,7 +236,7 @@ def dim_team(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_shot_facts(spark: SparkSession, root: str) -> DataFrame:
     """Shot attempts with shooter, goalie, team and game descriptions."""
-    lh = _lh(spark, root)
+    lh = _gold(spark, root)
     return dimensions.enrich_shot_facts(lh.fact_shot_attempt, lh.dim_player, lh.dim_team, lh.schedule_games)
 
 
@@ -268,12 +273,12 @@ def shot_span_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def game_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     """Hits per 60 proxy minutes per game, team and strength state."""
-    return _lh(spark, root).game_hit_rates
+    return _gold(spark, root).game_hit_rates
 
 
 def kpi_goalie_location_grid(spark: SparkSession, root: str) -> DataFrame:
     """Shots on goal and goals against each goalie per season and grid cell, folded."""
-    return _lh(spark, root).kpi_goalie_location_grid
+    return _gold(spark, root).kpi_goalie_location_grid
 
 
 def kpi_penalties_taken_drawn(spark: SparkSession, root: str) -> DataFrame:
@@ -288,12 +293,12 @@ def kpi_blocks_vs_sog(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_player_shot_miss_map(spark: SparkSession, root: str) -> DataFrame:
     """Attempts and misses per shooter, season, cell and shot type, folded."""
-    return _lh(spark, root).kpi_player_shot_miss_map
+    return _gold(spark, root).kpi_player_shot_miss_map
 
 
 def kpi_hits_60_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Hits per 60 per team, season and strength state (mean of game rates)."""
-    return _lh(spark, root).kpi_hits_60_by_state
+    return _gold(spark, root).kpi_hits_60_by_state
 
 
 def semantic_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +310,7 @@ def semantic_dimensions(spark: SparkSession, root: str) -> DataFrame:
 # ---- measures -------------------------------------------------------------------------
 def top_goalie_cells(spark: SparkSession, root: str) -> DataFrame:
     """The ten goalie grid rows with the most shots on goal."""
-    k1 = _lh(spark, root).kpi_goalie_location_grid
+    k1 = _gold(spark, root).kpi_goalie_location_grid
     order = [F.col("shots").desc()] + [F.col(c).asc_nulls_first() for c in
                                        ("season", "goalie_player_id", "x_bin", "y_bin")]
     return profile.top_k(k1, order, 10).select("rank", "season", "goalie_player_id", "x_bin", "y_bin",
@@ -314,17 +319,17 @@ def top_goalie_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def save_pct_vs_league(spark: SparkSession, root: str) -> DataFrame:
     """Goalie save percentage per season and shot type against the league (20-shot minimum)."""
-    return measures.save_pct_vs_league(_lh(spark, root).fact_shot_attempt, min_shots=20)
+    return measures.save_pct_vs_league(_gold(spark, root).fact_shot_attempt, min_shots=20)
 
 
 def save_pct_summary(spark: SparkSession, root: str) -> DataFrame:
     """Goalie save percentage per season over all shot types against the league."""
-    return measures.save_pct_summary(_lh(spark, root).fact_shot_attempt)
+    return measures.save_pct_summary(_gold(spark, root).fact_shot_attempt)
 
 
 def qualified_goalies(spark: SparkSession, root: str) -> DataFrame:
     """Goalies facing at least 200 shots on goal in a season."""
-    return _lh(spark, root).qualified_goalies(200)
+    return _gold(spark, root).qualified_goalies(200)
 
 
 def goalie_cells_vs_league(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +339,7 @@ def goalie_cells_vs_league(spark: SparkSession, root: str) -> DataFrame:
 
 def thresholded_miss_map(spark: SparkSession, root: str) -> DataFrame:
     """Shooter miss rate per folded cell, thin cells and low-volume shooters removed."""
-    return measures.thresholded_miss_map(_lh(spark, root).kpi_player_shot_miss_map, min_cell=4, min_season=50)
+    return measures.thresholded_miss_map(_gold(spark, root).kpi_player_shot_miss_map, min_cell=4, min_season=50)
 
 
 def net_penalties(spark: SparkSession, root: str) -> DataFrame:
@@ -344,12 +349,12 @@ def net_penalties(spark: SparkSession, root: str) -> DataFrame:
 
 def penalty_mix_vs_league(spark: SparkSession, root: str) -> DataFrame:
     """Each player's penalty shares by zone, score state and kind beside the league's."""
-    return measures.penalty_mix_vs_league(_lh(spark, root).fact_penalty)
+    return measures.penalty_mix_vs_league(_gold(spark, root).fact_penalty)
 
 
 def hits_60_by_game_state(spark: SparkSession, root: str) -> DataFrame:
     """Team hits per 60 by strength state and score state together."""
-    lh = _lh(spark, root)
+    lh = _gold(spark, root)
     from rinkframe.operators.kpis import hits_60_by_game_state as plan
 
     return plan(lh.fact_shot_attempt, lh.fact_hit)
@@ -357,12 +362,12 @@ def hits_60_by_game_state(spark: SparkSession, root: str) -> DataFrame:
 
 def hits_60_league_rank(spark: SparkSession, root: str) -> DataFrame:
     """Team hits per 60 against the league average, with league rank."""
-    return measures.hits_60_league_rank(_lh(spark, root).kpi_hits_60_by_state)
+    return measures.hits_60_league_rank(_gold(spark, root).kpi_hits_60_by_state)
 
 
 def hits_60_by_division(spark: SparkSession, root: str) -> DataFrame:
     """Team hits per 60 against the division average, with division rank."""
-    lh = _lh(spark, root)
+    lh = _gold(spark, root)
     return measures.hits_60_by_division(lh.kpi_hits_60_by_state, lh.landed.teams)
 
 
@@ -389,7 +394,7 @@ def v_fact_hit(spark: SparkSession, root: str) -> DataFrame:
 
 def v_goalie_location_grid(spark: SparkSession, root: str) -> DataFrame:
     """Serving view of the goalie grid with goal rate."""
-    return views.v_goalie_location_grid(_lh(spark, root).kpi_goalie_location_grid)
+    return views.v_goalie_location_grid(_gold(spark, root).kpi_goalie_location_grid)
 
 
 def v_penalties_taken_drawn(spark: SparkSession, root: str) -> DataFrame:
@@ -404,34 +409,33 @@ def v_blocks_vs_sog(spark: SparkSession, root: str) -> DataFrame:
 
 def v_player_shot_miss_map(spark: SparkSession, root: str) -> DataFrame:
     """Serving view of the shooter miss map."""
-    return views.v_player_shot_miss_map(_lh(spark, root).kpi_player_shot_miss_map)
+    return views.v_player_shot_miss_map(_gold(spark, root).kpi_player_shot_miss_map)
 
 
 def v_hits_60_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Serving view of team hits per 60 with strength columns."""
-    return views.v_hits_60_by_state(_lh(spark, root).kpi_hits_60_by_state)
+    return views.v_hits_60_by_state(_gold(spark, root).kpi_hits_60_by_state)
 
 
 def v_goalie_location_grid_league(spark: SparkSession, root: str) -> DataFrame:
     """League goal rate per season and folded cell, pooled over all goalies."""
-    return _lh(spark, root).v_goalie_location_grid_league
+    return _gold(spark, root).v_goalie_location_grid_league
 
 
 # ---- audit ---------------------------------------------------------------------------
-# the audit reads silver events and every fact from many branches: compute silver once
 def dq_run(spark: SparkSession, root: str) -> DataFrame:
     """This run's data-quality audit rows over the three facts and five KPI tables."""
-    return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_results()
+    return _gold(spark, root).dq_results()
 
 
 def dq_failure_samples(spark: SparkSession, root: str) -> DataFrame:
     """Up to 50 failing rows per fact check, smallest keys first."""
-    return Lakehouse.from_dir(spark, root, checkpoint_silver=True).dq_failure_samples()
+    return _gold(spark, root).dq_failure_samples()
 
 
 def dq_run_report(spark: SparkSession, root: str) -> DataFrame:
     """This run's audit rows by status and failures, numbered."""
-    lh = Lakehouse.from_dir(spark, root, checkpoint_silver=True)
+    lh = _gold(spark, root)
     return quality.dq_run_report(lh.dq_results(), lh.now)
 
 
@@ -443,7 +447,7 @@ def fact_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def goalie_cells_vs_league_at(spark: SparkSession, root: str, minimum: int = 200,
                               min_cell: int = 5) -> DataFrame:
     """Goalie cells against the league with chosen thresholds."""
-    lh = _lh(spark, root)
+    lh = _gold(spark, root)
     return measures.goalie_cells_vs_league(
         lh.kpi_goalie_location_grid, lh.v_goalie_location_grid_league, lh.qualified_goalies(minimum),
         min_cell=min_cell,
@@ -488,7 +492,7 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
 # ---- further measures of the same model ------------------------------------------------
 def goalie_save_pct_by_strength(spark: SparkSession, root: str) -> DataFrame:
     """Goalie save percentage by the shooting team's strength state against the league."""
-    shots = with_strength_state(_lh(spark, root).fact_shot_attempt)
+    shots = with_strength_state(_gold(spark, root).fact_shot_attempt)
     return measures.goalie_save_pct_by_strength(shots, min_shots=20)
 
 
@@ -505,3 +509,70 @@ def team_special_teams(spark: SparkSession, root: str) -> DataFrame:
 def goalie_rebound_control(spark: SparkSession, root: str) -> DataFrame:
     """Saves per goalie and season, and how many allowed a quick same-team follow-up."""
     return measures.goalie_rebound_control(_lh(spark, root).fact_shot_attempt)
+
+
+def penalty_kill_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Goals for and against during each team's penalties, and penalties survived, per season."""
+    lh = _gold(spark, root)
+    return measures.penalty_kill_outcomes(lh.fact_penalty, lh.fact_shot_attempt)
+
+
+def final_score_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded goals of every finished game against its official final score."""
+    lh = _lh(spark, root)
+    return quality.final_score_audit(lh.bronze, lh.fact_shot_attempt)
+
+
+def player_team_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Player team history: one dated row per unbroken spell with a team."""
+    return roster_ops.player_team_stints(_lh(spark, root).roster)
+
+
+# ---- rehearsals of the stored jobs -------------------------------------------------------
+def _new_runner(spark: SparkSession, root: str, label: str, **options):
+    """A runner with the actual time over a new store."""
+    from rinkframe.plans.jobs import Runner
+    from rinkframe.sources.landed import LandedTables
+    from rinkframe.sources.store import TableStore
+
+    folder, database = _run_folder(spark, label)
+    return Runner(TableStore(spark, folder, database), LandedTables.from_dir(spark, root), now=None, **options)
+
+
+class Outage(RuntimeError):
+    """A failure that a rehearsal causes on purpose."""
+
+
+def nightly_resume(spark: SparkSession, root: str) -> DataFrame:
+    """A nightly run that fails between quarantine and events and is started again, stage by stage."""
+
+    def fail(step: str) -> None:
+        if step == "events quarantined":
+            raise Outage(step)
+
+    runner = _new_runner(spark, root, "nightly_resume", reached=fail)
+    try:
+        runner.full_refresh()
+    except Outage:
+        runner.reached = lambda step: None
+        runner.full_refresh()
+    return runner.stage_report()
+
+
+def publish_serving_views(spark: SparkSession, root: str) -> DataFrame:
+    """The published views over a nightly run's tables, as another session sees them."""
+    from rinkframe.plans.serving import published_views
+
+    runner = _new_runner(spark, root, "publish_views")
+    runner.full_refresh()
+    return published_views(runner.store)
+
+
+def dq_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The audit of the stored gold tables before and after newly landed games arrive."""
+    runner = _new_runner(spark, root, "dq_drift")
+    runner.bootstrap()
+    previous = runner.audit_loaded_games()
+    runner.schedule_job()
+    runner.ingest_job()
+    return quality.audit_drift(runner.store.read("dq_results"), previous, runner.audit_loaded_games())

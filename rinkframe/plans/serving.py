@@ -1,4 +1,4 @@
-"""Registers the slice and serving views over a store's tables.
+"""Publishes the slice and serving views over a store's tables.
 
 Views are SQL text, so each query re-reads the current tables: a view stores
 no data and always follows its table.  Their logic mirrors ``operators.views``
@@ -7,11 +7,14 @@ and the label constants are shared.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from rinkframe.functions.game_state import STRENGTH_LABELS
 from rinkframe.functions.labels import ZONE_LABELS
 from rinkframe.operators.events import SLICE_TYPES
 from rinkframe.sources.schemas import EVENT_COLUMNS
-from rinkframe.sources.store import TableStore
+from rinkframe.sources.store import TableStore, season_first
 
 
 def _quoted(values) -> str:
@@ -40,7 +43,7 @@ def strength_columns_sql(col: str = "owner_strength_state") -> str:
 
 def _fact_columns(store: TableStore, table: str, renames: dict[str, str]) -> str:
     cols = []
-    for c in store.read(table).columns:
+    for c in season_first(store.read(table).columns):
         cols.append(f"{c} AS {renames[c]}" if c in renames else c)
         if c == "zone_code":
             cols.append(f"{zone_label_sql()} AS zone_label")
@@ -99,8 +102,24 @@ def view_sql(store: TableStore) -> dict[str, str]:
 
 
 def publish_views(store: TableStore) -> list[str]:
-    """Creates or replaces the session views; returns their names."""
+    """Creates or replaces the views in the store's database; returns their names.
+
+    They are catalog views, so other sessions and later jobs on the same catalog see them.
+    """
     sql = view_sql(store)
     for name, body in sql.items():
-        store.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {body}")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {store.name(name)} AS {body}")
     return list(sql)
+
+
+def published_views(store: TableStore) -> DataFrame:
+    """view_name, column_names and row_count of each view, read by a session of its own."""
+    reader = store.spark.newSession()
+    counts = None
+    for name in view_sql(store):
+        view = reader.table(f"{store.database}.{name}")
+        row = view.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"), "row_count"
+        )
+        counts = row if counts is None else counts.unionByName(row)
+    return counts

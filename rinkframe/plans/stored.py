@@ -12,10 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from rinkframe.operators import bronze as bronze_ops
 from rinkframe.plans.lakehouse import DEFAULT_RUN_TIME, Lakehouse
 from rinkframe.sources import schemas
 from rinkframe.sources.landed import LandedTables
-from rinkframe.sources.store import TableStore
+from rinkframe.sources.store import TableStore, season_first
 
 
 class StoredLakehouse(Lakehouse):
@@ -31,12 +32,16 @@ class StoredLakehouse(Lakehouse):
 
     def _table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         df = self.store.read(name)
-        return df.select(*columns) if columns else df.drop("game_block")
+        return df.select(*(columns or season_first(df.columns)))
 
     @cached_property
     def schedule_games(self) -> DataFrame:
         return self._table("schedule_games", schemas.SCHEDULE_GAMES.fieldNames())
 
+    @cached_property
+    def pending_games(self) -> DataFrame:
+        return bronze_ops.pending_games(self.schedule_games, self.bronze)
+
     @cached_property
     def bronze(self) -> DataFrame:
         return self._table("play_by_play_raw", schemas.PLAY_BY_PLAY_RAW.fieldNames())
@@ -45,6 +50,10 @@ class StoredLakehouse(Lakehouse):
     def events(self) -> DataFrame:
         return self._table("events", schemas.EVENT_COLUMNS)
 
+    @cached_property
+    def gold_events(self) -> DataFrame:
+        return self.events
+
     @cached_property
     def event_quarantine(self) -> DataFrame:
         return self._table("events_bad_records", schemas.EVENTS_BAD_RECORDS.fieldNames())

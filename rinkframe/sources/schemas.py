@@ -90,7 +90,14 @@ PAYLOAD_ROSTER_DOC = struct(
     ("gameDate", _S),
     ("homeTeam", struct(("id", _L))),
     ("awayTeam", struct(("id", _L))),
-    ("rosterSpots", T.ArrayType(ROSTER_SPOT)),
+    # spots stay text: each is read once for its fields and once for localized names
+    ("rosterSpots", T.ArrayType(_S)),
+)
+
+# how a game ended
+_RESULT_TEAM = struct(("id", _L), ("score", _I))
+GAME_RESULT = struct(
+    ("gameState", _S), ("homeTeam", _RESULT_TEAM), ("awayTeam", _RESULT_TEAM), ("periodDescriptor", struct(("periodType", _S)))
 )
 
 # --- stored tables -------------------------------------------------------------
@@ -217,3 +224,6 @@ DQ_FAILURES = struct(
     ("event_id", _S),
     ("sample_str", _S),
 )
+
+# one row per begun and per finished stage of a nightly run
+STAGE_LOG = struct(("run_ts", _TS), ("stage", _S), ("finished", _B), ("at", _TS))

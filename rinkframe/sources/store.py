@@ -3,8 +3,8 @@
 The store is what the batch and streaming jobs write.  Plain Parquet has no
 row-level MERGE, so an upsert is computed as a DataFrame (``operators.merge``)
 and written back by replacing only the partitions it touches (dynamic
-partition overwrite).  The merged result is checkpointed first, which cuts its
-lineage to the table it replaces.  One writer per table is assumed; a replace
+partition overwrite).  The merged result is stored in the shared folder first, as
+it reads the table it replaces.  One writer per table is assumed; a replace
 is not atomic across partitions.
 """
 
@@ -22,8 +22,9 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 # Game-keyed tables are partitioned by season and by a block of consecutive game
 # ids.  Ids carry season, game type and game number, so new games land in the
-# newest blocks and a correction rewrites only its game's block, not the season.
-GAME_BLOCK_SIZE = 100_000
+# newest blocks and a correction rewrites only its game's block (some 150 MB of
+# payloads), not the season.
+GAME_BLOCK_SIZE = 1_000
 GAME_PARTITIONS = ("season", "game_block")
 
 
@@ -64,10 +65,9 @@ def write_scratch(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: computes ``df`` once and cuts its lineage."""
-    shared_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def season_first(columns: list[str]) -> list[str]:
+    """Columns of a gold table in the model's order: ``season`` leads, though partitioning stores it last."""
+    return sorted(columns, key=lambda name: name != "season")
 
 
 def _strip_scheme(path: str) -> str:
@@ -175,14 +175,16 @@ class TableStore:
         self._in_table_order(df, table).write.insertInto(self.name(table))
 
     def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Replaces data and schema (used for gold tables rebuilt on each run)."""
-        if self.exists(table):
-            df = materialize(df)
+        """Replaces data and schema by ``df``, which must not read the table itself."""
         writer = df.write.mode("overwrite").format("parquet").option("path", self.location(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database}.{table}")
 
+    def append_missing(self, df: DataFrame, table: str, keys: list[str]) -> None:
+        """Appends the rows whose keys the table lacks, so that a repeated load adds nothing."""
+        self.append(df.join(self.read(table).select(*keys), keys, "left_anti"), table)
+
     def replace_partitions(self, df: DataFrame, table: str) -> None:
         """Overwrites only the partitions present in ``df`` (all of it if unpartitioned).
 
@@ -190,7 +192,7 @@ class TableStore:
         table-level insert would ignore the per-write mode), then new
         partitions are registered; an empty ``df`` changes nothing.
         """
-        df = materialize(self._in_table_order(df, table))
+        df = write_scratch(self._in_table_order(df, table))
         parts = self.partition_columns(table)
         if not parts:
             df.write.insertInto(self.name(table), overwrite=True)

@@ -26,7 +26,7 @@ from rinkframe.sources import schemas
 from rinkframe.sources.store import (
     GAME_PARTITIONS,
     TableStore,
-    materialize,
+    write_scratch,
     with_game_block,
     with_game_block_field,
 )
@@ -46,7 +46,7 @@ def _with_versions(schema: T.StructType) -> T.StructType:
 STREAM_TABLES = {
     "play_by_play_raw": (with_game_block_field(_with_versions(schemas.PLAY_BY_PLAY_RAW)), GAME_PARTITIONS),
     "events": (with_game_block_field(_with_versions(schemas.EVENTS)), GAME_PARTITIONS),
-    "events_bad_records": (with_game_block_field(schemas.EVENTS_BAD_RECORDS), GAME_PARTITIONS),
+    "events_bad_records": (with_game_block_field(_with_versions(schemas.EVENTS_BAD_RECORDS)), GAME_PARTITIONS),
     "ingestion_state": (schemas.INGESTION_STATE, ()),
 }
 
@@ -78,7 +78,7 @@ class PayloadStream:
     def scheduled(self) -> DataFrame:
         """Scheduled regular-season games, computed once per stream run rather than per batch."""
         if self._scheduled is None:
-            self._scheduled = materialize(self._scheduled_plan)
+            self._scheduled = write_scratch(self._scheduled_plan)
         return self._scheduled
 
     def ensure_tables(self) -> None:
@@ -86,9 +86,13 @@ class PayloadStream:
             self.store.ensure(table, schema, parts)
 
     def start(self, pbp_raw: DataFrame, ingestion_state: DataFrame) -> None:
-        """Seeds the start state: bronze = the earlier payloads, events parsed from them alone."""
+        """Seeds the start state: bronze = the earlier payloads, events parsed from them alone.
+
+        The progress markers are written last.  Until they are there, the upserts are
+        repeated, so an interrupted start is completed by the next one.
+        """
         self.ensure_tables()
-        if not self.store.read("play_by_play_raw").isEmpty():
+        if not self.store.read("ingestion_state").isEmpty():
             return
         base = pbp_raw.select(
             *schemas.PLAY_BY_PLAY_RAW.fieldNames(),
@@ -96,7 +100,7 @@ class PayloadStream:
             F.lit(None).cast("timestamp").alias("version_time"),
             F.lit(None).cast("string").alias("version_path"),
         )
-        self._apply(materialize(base))
+        self._apply(write_scratch(base))
         self.store.replace_partitions(ingestion_state, "ingestion_state")
 
     def _apply(self, versions: DataFrame) -> None:
@@ -107,26 +111,20 @@ class PayloadStream:
             "play_by_play_raw", versions,
             lambda t: newest_version(t.unionByName(versions), keys),
         )
-        batch = materialize(
-            event_ops.event_batch(versions, payload_keys=("game_id", "version_path"), keep=VERSION_COLUMNS)
-        )
-        bad = with_game_block(
-            newest_version(event_ops.quarantined_events(batch, self.now, keep=VERSION_COLUMNS),
-                           ["game_id", "event_id"]).drop(*VERSION_COLUMNS)
-        )
-        self.store.merge(
-            "events_bad_records", bad,
-            lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
-        )
-        good = with_game_block(event_ops.good_events(batch, keep=VERSION_COLUMNS))
-        self.store.merge(
-            "events", good, lambda t: newest_version(t.unionByName(good), ["game_id", "event_id"])
-        )
+        batch = write_scratch(event_ops.event_batch(versions, keep=VERSION_COLUMNS))
+        for table, rows in (
+            ("events_bad_records", event_ops.quarantined_events(batch, self.now, keep=VERSION_COLUMNS)),
+            ("events", event_ops.good_events(batch, keep=VERSION_COLUMNS)),
+        ):
+            rows = with_game_block(rows)
+            self.store.merge(
+                table, rows, lambda t, rows=rows: newest_version(t.unionByName(rows), ["game_id", "event_id"])
+            )
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: one micro-batch of landed files."""
         counted = files.join(self.scheduled, ["season", "game_id"], "left_semi")
-        versions = materialize(
+        versions = write_scratch(
             counted.select(
                 "game_id", "season", "source_url", "raw_json",
                 F.col("fetched_at").alias("ingested_at"),

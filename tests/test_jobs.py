@@ -6,7 +6,7 @@ from rinkframe.plans.jobs import Runner, upgrade_events_table
 from rinkframe.plans.lakehouse import Lakehouse
 from rinkframe.sources.landed import LandedTables, table_path
 from rinkframe.sources.schemas import EVENT_COLUMNS
-from rinkframe.sources.store import TableStore
+from rinkframe.sources.store import TableStore, season_first
 from rinkframe.streaming.payload_stream import PayloadStream
 
 
@@ -26,9 +26,10 @@ def test_full_refresh_matches_the_lazy_model_and_reruns_change_nothing(spark, da
     lh = Lakehouse.from_dir(spark, data_root)
     assert same(store.read("events").select(*EVENT_COLUMNS), lh.events)
     assert same(store.read("play_by_play_raw").select(*lh.bronze.columns), lh.bronze)
+    assert same(store.read("players"), lh.players)
     k1 = store.read("kpi_goalie_location_grid")
     assert same(k1, lh.kpi_goalie_location_grid.select(*k1.columns))
-    assert spark.sql("SELECT count(*) AS n FROM shots_slice").collect()[0].n == lh.fact_shot_attempt.count()
+    assert spark.table(store.name("shots_slice")).count() == lh.fact_shot_attempt.count()
     from rinkframe.operators import views
 
     pairs = {
@@ -43,9 +44,9 @@ def test_full_refresh_matches_the_lazy_model_and_reruns_change_nothing(spark, da
         "v_hits_60_by_state": views.v_hits_60_by_state(store.read("kpi_hits_60_by_state")),
     }
     for name, expected in pairs.items():
-        registered = spark.table(name)
-        assert registered.columns == expected.columns, name
-        assert same(registered, expected), name
+        registered = spark.table(store.name(name))
+        assert registered.columns == season_first(expected.columns), name
+        assert same(registered, expected.select(*registered.columns)), name
     before = {t: store.read(t).count() for t in ("play_by_play_raw", "events", "player_game_roster", "players")}
     second = runner.full_refresh(datetime(2025, 4, 22, tzinfo=timezone.utc)).collect()
     assert {(r.table_name, r.test_name): (r.status, r.fail_count, r.total_count) for r in second} == first

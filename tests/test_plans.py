@@ -22,13 +22,13 @@ def test_no_python_and_no_cartesian_work(spark, data_root, name):
         assert node not in plan, f"{name} plans {node}"
 
 
-def test_silver_windows_share_one_game_shuffle(spark, data_root):
-    df = reports.silver_events_load(spark, data_root)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    game_shuffles = re.findall(r"Exchange hashpartitioning\(game_id#\d+L, \d+\)", plan)
-    assert len(game_shuffles) == 1
-    assert plan.count("Window [") == 2
-    assert "WindowGroupLimit" in plan
+def test_payloads_are_parsed_without_a_shuffle(spark, data_root):
+    from rinkframe.operators.events import event_batch
+    from rinkframe.sources.landed import LandedTables
+
+    bronze = LandedTables.from_dir(spark, data_root).pbp_raw
+    plan = event_batch(bronze)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
 
 
 def test_top_k_is_a_bounded_sort(spark, data_root):
@@ -45,23 +45,3 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_rink_fold_limits_are_a_scalar_subquery(spark, data_root):
     plan = reports.kpi_goalie_location_grid(spark, data_root)._jdf.queryExecution().executedPlan().toString()
     assert "Subquery" in plan
-
-
-def test_versions_of_one_game_spread_over_partitions(spark):
-    from datetime import datetime, timezone
-
-    from pyspark.sql import functions as F
-
-    from rinkframe.operators.events import parse_payload_plays
-    from tests.payloads import payload, play
-
-    # one game landed 40 times (a live-polled game); made-up payloads
-    t = datetime(2025, 4, 12, tzinfo=timezone.utc)
-    rows = [(7, "20242025", "u", payload(7, [play(1, 1, "hit", {"eventOwnerTeamId": 10})]), t, f"snap-{i:03d}")
-            for i in range(40)]
-    versions = spark.createDataFrame(
-        rows, "game_id long, season string, source_url string, raw_json string, ingested_at timestamp, "
-              "version_path string")
-    plays = parse_payload_plays(versions, keep=("version_path",), payload_keys=("game_id", "version_path"))
-    used = plays.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert used > 1
