@@ -9,8 +9,9 @@ from rinkframe.sources.store import write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest node reachable from each node that has an edge: (node, component).
+    """The smallest node reachable from every other node of its component: (node, component).
 
+    The smallest nodes themselves and nodes without edges are not listed.
     ``edges`` has two long columns, in any order of ends; loops and NULL ends count
     for nothing.  Each round hangs every node's larger neighbours, then its smaller
     ones, on the smallest node it sees.  Rounds grow with the logarithm of the graph,
