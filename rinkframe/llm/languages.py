@@ -1,41 +1,55 @@
-"""Language identification with Bloom filters of character n-grams.
+"""Language identification with Bloom filters of character trigrams.
 
 One array of bit masks serves all languages: bit L of a slot belongs to language L's
-filter, so the masks of an n-gram's slots, joined by AND, name every language that has
-the n-gram.  A text gets the language with the largest share of its n-grams, after the
+filter, so the masks of an trigram's slots, joined by AND, name every language that has
+the trigram.  A text gets the language with the largest share of its trigrams, after the
 share that its filter reports by mistake is taken off.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkframe.llm.words import WordTable, mixed
+from rinkframe.llm.words import mixed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 64
-GRAM, SLOTS, HASHES = 3, 2**20, 3
-_LETTERS = regex.compile(r"\p{L}+")
+SLOTS, HASHES = 2**18, 3
+STRETCH = 2**18  # characters of a text that are looked at together
 
 
-def word_grams(word: str) -> list[str]:
-    """Character n-grams of the lower-cased letter runs of a word, with their ends marked."""
-    runs = [f" {run} " for run in _LETTERS.findall(word.lower())]
-    return [run[i : i + GRAM] for run in runs for i in range(len(run) - GRAM + 1)]
+@functools.cache
+def _letters() -> np.ndarray:
+    """The lower-case letter of every code point, and a space for what is no letter."""
+    found = np.full(0x110000, ord(" "), np.uint32)
+    for point in range(0x110000):
+        letter = chr(point)
+        if letter.isalpha():
+            found[point] = ord(letter.lower()[0])
+    return found
 
 
-def slots(grams: list[str]) -> np.ndarray:
-    """The filter slots of each n-gram, one row per n-gram."""
-    hashes = pd.util.hash_array(np.array(grams, dtype=object), categorize=False)
-    return np.stack([(mixed(hashes + np.uint64(i)) % np.uint64(SLOTS)).astype(np.int64) for i in range(HASHES)], axis=1)
+def grams(text: str) -> Iterator[np.ndarray]:
+    """Character trigrams of a text's words, with the words' ends marked, as whole numbers."""
+    for start in range(0, len(text), STRETCH):
+        part = f" {text[:STRETCH]}" if not start else text[start - 1 : start + STRETCH]
+        part += text[start + STRETCH : start + STRETCH + 1] or " "
+        letters = _letters()[np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")].astype(np.uint64)
+        packed = letters[:-2] << np.uint64(42) | letters[1:-1] << np.uint64(21) | letters[2:]
+        yield packed[letters[1:-1] != ord(" ")]
+
+
+def slots(found: np.ndarray) -> list[np.ndarray]:
+    """The filter slots of each trigram, one array per hash function."""
+    hashes = mixed(found)
+    return [((hashes >> np.uint64(20 * i)) % np.uint64(SLOTS)).astype(np.int64) for i in range(HASHES)]
 
 
 @dataclass
@@ -45,34 +59,34 @@ class LanguageFilters:
     languages: list[str]
     masks: np.ndarray = field(default_factory=lambda: np.zeros(SLOTS, np.uint64))
 
-    def add(self, language: int, grams: list[str]) -> None:
-        if grams:
-            np.bitwise_or.at(self.masks, slots(grams).ravel(), np.uint64(1 << language))
+    def add(self, language: int, found: np.ndarray) -> None:
+        for slot in slots(found.astype(np.uint64)):
+            np.bitwise_or.at(self.masks, slot, np.uint64(1 << language))
 
     def false_rates(self) -> np.ndarray:
-        """Chance that each language's filter holds an n-gram it was never given."""
-        bits = np.arange(len(self.languages), dtype=np.uint64)
-        return np.array([((self.masks >> bit) & np.uint64(1)).mean() ** HASHES for bit in bits])
+        """Chance that each language's filter holds a trigram it was never given."""
+        return np.array([(self.masks & np.uint64(1 << i) != 0).mean() ** HASHES for i in range(len(self.languages))])
 
-    def counts(self, word: str) -> np.ndarray:
-        """Number of n-grams of a word, then how many each language's filter has."""
-        found, grams = np.zeros(1 + len(self.languages), np.int32), word_grams(word)
-        if grams:
-            held = np.bitwise_and.reduce(self.masks[slots(grams)], axis=1)
-            bits = np.arange(len(self.languages), dtype=np.uint64)
-            found[0], found[1:] = len(grams), ((held[:, None] >> bits) & np.uint64(1)).sum(axis=0)
-        return found
+    def counts(self, text: str) -> np.ndarray:
+        """Number of trigrams of a text, then how many of them each language's filter has."""
+        total = np.zeros(1 + len(self.languages), np.int64)
+        for found in grams(text):
+            held = functools.reduce(np.bitwise_and, [self.masks[slot] for slot in slots(found)])
+            total[0] += len(found)
+            for i in range(len(self.languages)):
+                total[1 + i] += np.count_nonzero(held & np.uint64(1 << i))
+        return total
 
 
-def learn_languages(docs: DataFrame, docs_per_language: int = 1500, grams_per_language: int = 5000) -> LanguageFilters:
+def learn_languages(docs: DataFrame, docs_per_language: int = 1500, trigrams_per_language: int = 5000) -> LanguageFilters:
     """Fits the filters on at most ``docs_per_language`` labelled documents of each language.
 
     ``docs`` has doc_id, text and lang; the sample is the rows whose doc_id has the
-    lowest hash.  An n-gram belongs to each language
+    lowest hash.  An trigram belongs to each language
     that uses it at least a quarter as often as the language that uses it most; the
-    ``grams_per_language`` most frequent ones are kept.  Rows that lack one of
+    ``trigrams_per_language`` most frequent ones are kept.  Rows that lack one of
     the three teach nothing; of more than 64 languages the 64 with the most sampled
-    n-grams are learned.
+    trigrams are learned.
     """
     labelled = docs.where("doc_id is not null and text is not null and lang is not null").select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")
@@ -87,34 +101,32 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500, grams_per_la
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: Counter = Counter()
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for word, times in Counter(text.split()).items():
-                    for gram in word_grams(word):
-                        found[lang, gram] += times
-            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "gram", "n"])
-
-    counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+            for lang, texts in batch.groupby("lang")["text"]:
+                found = [part for text in texts for part in grams(text)]
+                values, times = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
+                yield pd.DataFrame({"lang": lang, "gram": np.array(values, np.int64), "n": np.array(times, np.int64)})
+
+    counts = sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     ranked = (
         counts.withColumn("share", share)
         .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
         .where("share >= most / 4")
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "gram")))
-        .where(F.col("place") <= grams_per_language)
+        .where(F.col("place") <= trigrams_per_language)
     )
-    grams = ranked.select("lang", "gram", "n").toPandas()
-    order = grams.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index[:MAX_LANGUAGES]
+    used = ranked.select("lang", "gram", "n").toPandas()
+    order = used.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index[:MAX_LANGUAGES]
     filters = LanguageFilters(list(order))
     for language, name in enumerate(order):
-        filters.add(language, grams.loc[grams["lang"] == name, "gram"].tolist())
+        filters.add(language, used.loc[used["lang"] == name, "gram"].to_numpy())
     return filters
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:
     """Predicted language and score of a text column: struct<lang_pred string, score double>.
 
-    The score is the part of the text's n-grams that the language knows, between 0
+    The score is the part of the text's trigrams that the language knows, between 0
     and 1.  A text that is NULL or has no letter is undetermined (``und``, 0), and so
     is every text if no language was learned.  Ties go to the language with more
     training text.
@@ -123,17 +135,14 @@ def language_of(text: Column, filters: LanguageFilters) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = WordTable(filters.counts, 1 + len(rates), np.int32)
         for texts in batches:
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
             for i, text in enumerate(texts):
-                words = text.split() if text else []
-                total, *known = table.look_up(words).sum(axis=0) if words else [0]
+                total, *known = filters.counts(text or "")
                 if total and len(rates):
                     shares = (np.array(known) / total - rates) / (1 - rates)
                     best[i] = shares.argmax()
                     score[i] = min(max(shares[best[i]], 0.0), 1.0)
-                table.cleared()
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
     return identify(text.cast("string"))
