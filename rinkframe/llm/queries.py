@@ -124,8 +124,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Best-scoring SentencePiece ids of every document, and whether decoding them restores the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
     encoded = sentence_pieces.encode(_table(spark, root, "documents"), model)
-    restored = sentence_pieces.decode(F.col("ids"), model) == F.col("text")
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ class Pieces:
     def _learn(self, units: list[str]) -> None:
         """Solves the units that are not known yet: short ones of equal length at once, long ones one by one."""
         wanted = set(units)
-        if len(self._known) > 200_000:
+        if len(self._known) > 100_000:
             self._known.clear()
         by_length: dict[int, list[str]] = {}
         for unit in wanted - self._known.keys():
@@ -222,8 +223,11 @@ class Pieces:
         tail = self.trace(text[free[1] :], 0, size - free[1] + exit, size - free[1])[1]
         return head + self.stretch(text[free[0] : free[1]])[1] + tail
 
+    def spelling(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.spelled.__getitem__, ids))
+
     def decoded(self, ids: list[int]) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")[1:]
+        return self.spelling(ids).decode(errors="replace")[1:]
 
 
 @functools.lru_cache(2)
@@ -257,24 +261,37 @@ def crossings(matrices: np.ndarray) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+ENCODED = "doc_id {id}, ids array<int>, restored boolean"
+ROWS = 1000  # texts that a task encodes at a time
+
+
 def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """doc_id, text and ids (array of int) of every row of ``docs``; other columns are ignored.
+    """doc_id, ids (array of int) and restored (whether they spell the text exactly) of every row.
 
-    A NULL or empty text has no ids.  Texts of more than ``chunk`` characters are
-    encoded in chunks, over as many tasks as there are.
+    ``docs`` has doc_id and text; other columns are ignored.  A NULL or empty text has
+    no ids.  Texts of more than ``chunk`` characters are encoded in chunks, over as many
+    tasks as there are.
     """
     with open(model_file, "rb") as file:
         model = file.read()
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = loaded(model)
-        for texts in batches:
-            found = pieces.stretches([" " + text if text else "" for text in texts])
-            yield pd.Series([np.frombuffer(ids, "<i4") for ids in found], dtype=object)
+        for start, batch in ((i, batch) for batch in batches for i in range(0, batch.num_rows, ROWS)):
+            part = batch.slice(start, ROWS)
+            texts = [" " + text if text else "" for text in part.column("text").to_pylist()]
+            found = list(pieces.stretches(texts))
+            values = np.frombuffer(b"".join(found), "<i4")
+            ends = np.cumsum([0, *(len(ids) // values.itemsize for ids in found)])
+            restored = [
+                pieces.spelling(values[a:b].tolist()) == text.encode() for a, b, text in zip(ends, ends[1:], texts)
+            ]
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(restored)], ["doc_id", "ids", "restored"])
 
-    short = rows.where(F.length("text") <= chunk).withColumn("ids", whole("text"))
+    schema = ENCODED.format(id=rows.schema["doc_id"].dataType.simpleString())
+    short = rows.where(F.length("text") <= chunk).mapInArrow(whole, schema)
     return short.unionByName(_encode_giants(rows.where(F.length("text") > chunk), model, chunk))
 
 
@@ -308,17 +325,21 @@ def _encode_giants(rows: DataFrame, model: bytes, chunk: int) -> DataFrame:
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = loaded(model)
         for batch in batches:
-            found = [
-                np.frombuffer(pieces.chunk_ids(a + b[: pieces.longest - 1], len(a), entry, exit), "<i4")
-                for a, b, entry, exit in zip(batch["part"], batch["reach"], batch["entry"], batch["exit"])
-            ]
-            yield pd.DataFrame({"key": batch["key"], "place": batch["place"], "ids": found})
-
-    traced = chunks.join(known, ["key", "place"]).mapInPandas(trace, "key string, place int, ids array<int>")
-    ids = traced.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
+            found = []
+            for a, b, entry, exit in zip(batch["part"], batch["reach"], batch["entry"], batch["exit"]):
+                text = a + b[: pieces.longest - 1]
+                ids = np.frombuffer(pieces.chunk_ids(text, len(a), entry, exit), "<i4")
+                found.append((ids, pieces.spelling(ids.tolist()) == text[entry : len(a) + exit].encode()))
+            made = pd.DataFrame(found, columns=["ids", "restored"])
+            yield made.assign(key=batch["key"], place=batch["place"])[["key", "place", "ids", "restored"]]
+
+    traced = chunks.join(known, ["key", "place"]).mapInPandas(trace, "key string, place int, ids array<int>, restored boolean")
+    ids = traced.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"), F.every("restored").alias("restored")
+    )
     return (
         texts.join(ids, "key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .select("doc_id", "text", F.flatten("parts.ids").alias("ids"))
+        .select("doc_id", F.flatten("parts.ids").alias("ids"), "restored")
     )
 
 
