@@ -1,8 +1,8 @@
 """Finds license notices by how much a known wording helps to compress them.
 
 Sentences that mention a license are compressed once alone and once with each template
-as a raw Zstandard dictionary.  The template that saves the most bytes wins, and is
-confirmed by comparing it with the sentences word by word.
+as a raw Zstandard dictionary.  Templates are then compared with the sentences word by
+word, those that save the most bytes first, until one is confirmed.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ TEMPLATES = (
     ),
 )
 MENTIONS = r"(?i)licen[cs]|rights reserved|permission is hereby|redistribution and use|free software|public domain"
-SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n"
+# A version number ("v. 2.0") and what goes on in lower case after a colon belong to the sentence.
+SENTENCE_END = r"(?<=[.!?])(?!(?<=\b[vV]\.)\s+\d)\s+|(?<=:)\s+(?![\s\p{Ll}])|\n\s*\n"
 NOTICES = "array<struct<sentence int, license string, saved double, differences array<string>>>"
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 

@@ -110,6 +110,12 @@ def test_license_notices_are_confirmed_by_wording(spark):
     assert license_scan.wording_differences("Released under an MIT License", "Released under the MIT License.") == ["-the", "+an"]
 
 
+def test_every_known_notice_is_found_among_other_sentences(spark):
+    texts = [f"Some text before it. {wording} More text." for _, wording in license_scan.TEMPLATES]
+    found = {r.doc_id: [(n.license, n.differences) for n in r.notices] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert found == {i: [(name, [])] for i, (name, _) in enumerate(license_scan.TEMPLATES)}
+
+
 def test_text_sizes_and_checksums(spark):
     row = documents(spark, ["é"]).select(sharding.text_bytes(F.col("text")), F.crc32(F.col("text").cast("binary"))).first()
     assert tuple(row) == (3, zlib.crc32("é".encode()))
