@@ -101,7 +101,7 @@ def recognised(text: str, most: float = 0.25) -> tuple[str, float, list[str]] |
     digit, as that is another version.
     """
     ranked = sorted(((size_reduction(text, template), -i) for i, (_, template) in enumerate(TEMPLATES)), reverse=True)
-    for saved, place in ranked[:3]:
+    for saved, place in ranked:
         license, template = TEMPLATES[-place]
         differences = wording_differences(text, template)
         if len(differences) <= most * len(_WORD.findall(template)) and not re.search(r"\d", "".join(differences)):

@@ -116,6 +116,16 @@ def test_every_known_notice_is_found_among_other_sentences(spark):
     assert found == {i: [(name, [])] for i, (name, _) in enumerate(license_scan.TEMPLATES)}
 
 
+def test_a_short_notice_is_found_at_the_end_of_a_long_footer(spark):
+    footer = (
+        "Contact the office to obtain a copy of the documentation and any other files | Persons who work for the public "
+        "may use the source of this program and the terms that are subject to change without notice | Merge or modify "
+        "the following form under the conditions of the international edition | "
+    )
+    found = license_scan.scan_licenses(documents(spark, [footer * 3 + "All rights reserved."])).first()
+    assert [n.license for n in found.notices] == ["all-rights-reserved"]
+
+
 def test_text_sizes_and_checksums(spark):
     row = documents(spark, ["é"]).select(sharding.text_bytes(F.col("text")), F.crc32(F.col("text").cast("binary"))).first()
     assert tuple(row) == (3, zlib.crc32("é".encode()))
