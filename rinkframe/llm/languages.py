@@ -1,9 +1,10 @@
 """Language identification with Bloom filters of character trigrams.
 
-One array of bit masks serves all languages: bit L of a slot belongs to language L's
-filter, so the masks of an trigram's slots, joined by AND, name every language that has
-the trigram.  A text gets the language with the largest share of its trigrams, after the
-share that its filter reports by mistake is taken off.
+One table of bit masks serves all languages: bit L of a slot belongs to language L's
+filter, with one more 64-bit word a slot for every 64 languages.  The masks of a
+trigram's slots, joined by AND, name every language that has the trigram.  A text gets
+the language with the largest share of its trigrams, after the share that its filter
+reports by mistake is taken off.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from rinkframe.llm.words import mixed
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
 SLOTS, HASHES = 2**18, 3
 STRETCH = 2**18  # characters of a text that are looked at together
 
@@ -54,27 +54,33 @@ def slots(found: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters of up to 64 languages, in the order of their training texts."""
+    """Bit-sliced filters of any number of languages, in the order of their training texts."""
 
     languages: list[str]
-    masks: np.ndarray = field(default_factory=lambda: np.zeros(SLOTS, np.uint64))
+    masks: np.ndarray = field(init=False)  # one row for every 64 languages
+
+    def __post_init__(self) -> None:
+        self.masks = np.zeros((-(-len(self.languages) // 64), SLOTS), np.uint64)
 
     def add(self, language: int, found: np.ndarray) -> None:
         for slot in slots(found.astype(np.uint64)):
-            np.bitwise_or.at(self.masks, slot, np.uint64(1 << language))
+            np.bitwise_or.at(self.masks[language // 64], slot, np.uint64(1 << language % 64))
 
     def false_rates(self) -> np.ndarray:
         """Chance that each language's filter holds a trigram it was never given."""
-        return np.array([(self.masks & np.uint64(1 << i) != 0).mean() ** HASHES for i in range(len(self.languages))])
+        return np.array([
+            (self.masks[i // 64] & np.uint64(1 << i % 64) != 0).mean() ** HASHES for i in range(len(self.languages))
+        ])
 
     def counts(self, text: str) -> np.ndarray:
         """Number of trigrams of a text, then how many of them each language's filter has."""
         total = np.zeros(1 + len(self.languages), np.int64)
         for found in grams(text):
-            held = functools.reduce(np.bitwise_and, [self.masks[slot] for slot in slots(found)])
+            places = slots(found)
+            held = [functools.reduce(np.bitwise_and, [words[slot] for slot in places]) for words in self.masks]
             total[0] += len(found)
             for i in range(len(self.languages)):
-                total[1 + i] += np.count_nonzero(held & np.uint64(1 << i))
+                total[1 + i] += np.count_nonzero(held[i // 64] & np.uint64(1 << i % 64))
         return total
 
 
@@ -85,8 +91,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500, trigrams_per
     lowest hash.  An trigram belongs to each language
     that uses it at least a quarter as often as the language that uses it most; the
     ``trigrams_per_language`` most frequent ones are kept.  Rows that lack one of
-    the three teach nothing; of more than 64 languages the 64 with the most sampled
-    trigrams are learned.
+    the three teach nothing.
     """
     labelled = docs.where("doc_id is not null and text is not null and lang is not null").select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")
@@ -116,10 +121,10 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500, trigrams_per
         .where(F.col("place") <= trigrams_per_language)
     )
     used = ranked.select("lang", "gram", "n").toPandas()
-    order = used.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index[:MAX_LANGUAGES]
-    filters = LanguageFilters(list(order))
+    order = used.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index
+    filters, grams_of = LanguageFilters(list(order)), used.groupby("lang")["gram"]
     for language, name in enumerate(order):
-        filters.add(language, used.loc[used["lang"] == name, "gram"].to_numpy())
+        filters.add(language, grams_of.get_group(name).to_numpy())
     return filters
 
 

@@ -76,6 +76,15 @@ def test_filters_name_all_languages_of_a_trigram():
     assert filters.counts(long)[0] == 4 * 120_000
 
 
+def test_more_than_64_languages_are_told_apart(spark):
+    # made-up languages, each with 20 letters of its own
+    rows = [(i, "".join(chr(0x4E00 + i % 150 * 20 + (i + k * k) % 20) for k in range(40)), f"l{i % 150}") for i in range(450)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = languages.learn_languages(docs)
+    found = docs.select("lang", languages.language_of(F.col("text"), filters).alias("f"))
+    assert len(filters.languages) == 150 and found.where("lang != f.lang_pred").count() == 0
+
+
 def test_pipeline_stages_keep_clean_documents(spark, corpus, labels, scratch):
     extra = documents(spark, [prose(1, lang="en"), "12 34"], first=1000).withColumn("lang", F.lit("en"))
     corpus.unionByName(extra).write.parquet(f"{scratch}/documents.parquet")
