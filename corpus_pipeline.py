@@ -14,6 +14,10 @@ from rinkframe.llm import languages, near_duplicates, packing, queries
 from rinkframe.sources.store import write_scratch
 
 
+# Held-out texts in a learned language score 0.59 or more, other languages and letter noise below 0.37.
+LEAST_LANGUAGE_SCORE = 0.42
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     scored = queries.trained_toxicity(spark, root).scored(docs, "__toxicity")
@@ -21,10 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters go."""
+    """Documents in one of the corpus's languages; texts in others, letter noise and texts without letters go."""
     found = languages.language_of(F.col("text"), queries.trained_languages(spark, root))
     judged = docs.withColumn("__language", found)
-    return judged.where(F.col("__language.lang_pred") != languages.UNDETERMINED).select(*docs.columns)
+    known = (F.col("__language.lang_pred") != languages.UNDETERMINED) & (F.col("__language.score") >= LEAST_LANGUAGE_SCORE)
+    return judged.where(known).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -85,6 +85,16 @@ def test_more_than_64_languages_are_told_apart(spark):
     assert len(filters.languages) == 150 and found.where("lang != f.lang_pred").count() == 0
 
 
+def test_pipeline_drops_languages_that_were_not_learned(spark, corpus, scratch):
+    corpus.write.parquet(f"{scratch}/documents.parquet")
+    pick = random.Random(5)
+    noise = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))  # made up
+    texts = ["Городская библиотека открыта каждый день до восьми часов.", "Biblioteka jest otwarta codziennie do ósmej.", noise]
+    docs = documents(spark, [*texts, prose(500), prose(501, lang="de")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, corpus, labels, scratch):
     extra = documents(spark, [prose(1, lang="en"), "12 34"], first=1000).withColumn("lang", F.lit("en"))
     corpus.unionByName(extra).write.parquet(f"{scratch}/documents.parquet")
