@@ -33,10 +33,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies (5-word shingles, similarity of 0.8 or more)."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies (5-word shingles, similarity of 0.8 or more).
+
+    The row with the smallest doc_id stays.  Rows are told apart by a number of their own,
+    as an id may be missing or repeated, also by different texts.
+    """
+    rows = write_scratch(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

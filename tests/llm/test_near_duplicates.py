@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rinkframe.llm import near_duplicates as N
 from rinkframe.llm.components import connected_components
 from tests.llm.corpus import documents, odd_texts, prose
@@ -58,6 +59,14 @@ def test_rows_without_an_id_and_empty_tables(spark):
     assert N.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_also_without_unique_ids(spark, scratch):
+    one, two, three, four = (prose(i) for i in range(4))
+    rows = [(1, one), (1, one), (2, two), (3, two), (3, three), (None, four), (None, four), (None, changed(one, [5])), (0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()
+    assert {tuple(r) for r in kept} == {(1, one), (2, two), (3, three), (None, four), (0, "")} and len(kept) == 5
+
+
 def test_estimates_follow_the_true_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 3000, dtype=np.uint64)
     sets = [np.unique(values[:2000]), np.unique(values[200:2000]), np.unique(values[2000:])]
