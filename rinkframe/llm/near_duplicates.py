@@ -4,9 +4,9 @@ A document's sketch keeps, for each of 96 hash functions, the smallest hash over
 shingles as a 16-bit floating-point number: the count of leading zeros and ten bits of
 mantissa.  (Hash functions in place of one function's buckets fill every register of a
 short text too.)  Documents with equal shingle sets are merged first, so that copies
-cost one row.  Bands of six registers then bring likely partners together: a pair at
-the threshold of 0.8 is missed with a chance below 1 in 100,000, and at 0.85 below 1 in
-10 million.  Documents joined by bands form families; inside a family the Jaccard
+cost one row.  Bands of five registers then bring likely partners together: a pair at
+the threshold of 0.8 is missed with a chance of about 2 in a million, and at 0.85 of 2 in
+100 million.  Documents joined by bands form families; inside a family the Jaccard
 similarity is estimated from the registers, corrected for chance collisions, and pairs
 that may reach the threshold are compared on their full sets.
 """
@@ -24,7 +24,7 @@ from rinkframe.llm.components import connected_components
 from rinkframe.llm.words import mixed, shingle_hashes
 from rinkframe.sources.store import write_scratch
 
-REGISTERS, BANDS, BAND_ROWS, MANTISSA_BITS = 96, 40, 6, 10
+REGISTERS, BANDS, BAND_ROWS, MANTISSA_BITS = 96, 60, 5, 10
 # A family is compared in blocks of about so many documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 700, 1_500_000
 

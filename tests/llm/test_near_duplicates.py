@@ -1,4 +1,5 @@
 import re
+from math import comb
 
 import numpy as np
 import pytest
@@ -67,6 +68,15 @@ def test_pipeline_keeps_one_row_of_each_group_also_without_unique_ids(spark, scr
     assert {tuple(r) for r in kept} == {(1, one), (2, two), (3, three), (None, four), (0, "")} and len(kept) == 5
 
 
+@pytest.mark.parametrize(("similarity", "most"), [(0.8, 3e-6), (0.85, 3e-8)])
+def test_bands_hardly_miss_a_pair(similarity, most):
+    missed = 0
+    for equal in range(N.REGISTERS + 1):
+        chance = comb(N.REGISTERS, equal) * similarity**equal * (1 - similarity) ** (N.REGISTERS - equal)
+        missed += chance * (1 - comb(equal, N.BAND_ROWS) / comb(N.REGISTERS, N.BAND_ROWS)) ** N.BANDS
+    assert missed < most
+
+
 def test_estimates_follow_the_true_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 3000, dtype=np.uint64)
     sets = [np.unique(values[:2000]), np.unique(values[200:2000]), np.unique(values[2000:])]
