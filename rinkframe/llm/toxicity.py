@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over a few dense features of a text.
 
-The features are densities of lexicon words, their nearness to words that address the
-reader, and rates of capitals, punctuation and disguised spelling.  The lexicon is a short
-list of insults plus the word beginnings that labelled texts show to be toxic.  Isotonic
+The features are the density of lexicon words, their nearness to words that address the
+reader, and rates of capitals, punctuation and disguised spelling.  The lexicon is the
+word beginnings that labelled texts show to be toxic, in whatever language.  Isotonic
 regression turns the trees' output into a probability.
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from rinkframe.llm.words import WordTable
 from rinkframe.sources.store import write_scratch
 
-INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "you your yours yourself u du dich dir dein deine ihr euch euer tu te toi ton ta tes vous votre vos "
@@ -32,7 +31,7 @@ SECOND_PERSON = frozenset(
 )
 STEM_LENGTHS = (4, 5, 6)
 NEAR = 5  # words between an insult and the person addressed
-SHARES = ("word lists", "learned stems", "near the reader", "capitals", "punctuation", "disguised")
+SHARES = ("learned stems", "near the reader", "capitals", "punctuation", "disguised")
 _LETTERS = regex.compile(r"\p{L}+")
 _DISGUISED = regex.compile(r"\p{L}[*@$!|0-9]+\p{L}")
 _UPPER, _MARKS = regex.compile(r"\p{Lu}"), regex.compile(r"[!?]")
@@ -46,10 +45,10 @@ def stems(word: str) -> set[str]:
 
 
 def word_traits(word: str, lexicon: frozenset[str]) -> tuple:
-    """Insult, learned stem, addresses the reader, upper-case letters, marks, disguised."""
+    """Learned stem, addresses the reader, upper-case letters, marks, disguised."""
     runs = set(_LETTERS.findall(word.lower()))
     return (
-        bool(runs & INSULTS), bool(stems(word) & lexicon), bool(runs & SECOND_PERSON),
+        bool(stems(word) & lexicon), bool(runs & SECOND_PERSON),
         min(len(_UPPER.findall(word)), 1000), min(len(_MARKS.findall(word)), 1000), bool(_DISGUISED.search(word)),
     )
 
@@ -59,14 +58,14 @@ def text_features(traits: np.ndarray) -> np.ndarray:
     if not len(traits):
         return np.zeros(len(SHARES))
     rates = traits.mean(axis=0)
-    hits = np.flatnonzero(traits[:, 0] | traits[:, 1])
-    people = np.flatnonzero(traits[:, 2])
+    hits = np.flatnonzero(traits[:, 0])
+    people = np.flatnonzero(traits[:, 1])
     if len(hits) and len(people):
         after = np.searchsorted(people, hits)
         gap = np.minimum(abs(people[np.minimum(after, len(people) - 1)] - hits), abs(people[np.maximum(after - 1, 0)] - hits))
-        rates[2] = (gap <= NEAR).mean()
+        rates[1] = (gap <= NEAR).mean()
     else:
-        rates[2] = 0
+        rates[1] = 0
     return rates
 
 

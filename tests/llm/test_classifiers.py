@@ -48,6 +48,11 @@ def test_toxicity_scores_odd_texts_and_keeps_columns(spark, corpus, labels):
     assert model.scored(odd.limit(0)).count() == 0
 
 
+def test_only_learned_words_count_as_insults():
+    assert not any(toxicity.word_traits("idiot", frozenset()))
+    assert toxicity.word_traits("idiot", frozenset(["idio"]))[0]
+
+
 def test_toxicity_without_usable_labels(corpus, labels):
     model = toxicity.learn_toxicity(corpus, labels.where("toxic = 0"))
     assert model.trees is None and model.scored(corpus.limit(3)).where("score = 0").count() == 3
