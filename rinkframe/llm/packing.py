@@ -114,8 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_i
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4", copy=False)
-                found += packer.place(doc_id, ids.tobytes() + end)
+                found += packer.place(doc_id, tokenizer.ids(text).tobytes() + end)
                 if len(found) >= 20_000:
                     yield _rows(found)
                     found = []

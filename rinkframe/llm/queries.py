@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe.llm import (
+    collocations,
     languages,
     license_scan,
     near_duplicates,
@@ -16,11 +17,13 @@ from rinkframe.llm import (
     quality_rules,
     sentence_pieces,
     sharding,
+    token_files,
     toxicity,
+    vector_codes,
     vector_search,
     warc_bundles,
 )
-from rinkframe.sources.store import shared_checkpoint_dir
+from rinkframe.sources.store import shared_checkpoint_dir, write_scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -132,3 +135,26 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.scan_licenses(_table(spark, root, "documents")).select(
         "doc_id", F.array_distinct("notices.license").alias("licenses"), "notices"
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def token_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of all documents, each ended by id 2, to compressed files and reads them back."""
+    folder = _new_folder(spark)
+    token_files.write_token_files(_table(spark, root, "documents"), folder, tokenizer_file(), end_id=2)
+    found = token_files.read_token_files(spark, folder)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return found.select("doc_id", F.col("first").alias("start"), n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four codebook indexes, with its error and that of all embeddings with its label."""
+    coded = write_scratch(vector_codes.compressed_vectors(_table(spark, root, "embeddings")))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256"
+    )
