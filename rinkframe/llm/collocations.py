@@ -21,7 +21,7 @@ from rinkframe.llm.words import mixed
 from rinkframe.sources.store import write_scratch
 
 TILE = 256  # words on each side of a tile
-BLOCK_WORDS = 2**22  # words that a task counts at a time
+BLOCK_WORDS = 2**21  # words that a task counts at a time
 TEXT_BYTES = 2**22  # bytes that are split at a time, and rows that are passed on
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", BREAK * 9)
@@ -46,15 +46,14 @@ def split_words(text: bytes) -> list[bytes]:
 
 def pair_counts(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs, as ``left * size + right``, and their counts; numbers below ``size`` go by frequency."""
-    rows, columns = left // TILE, right // TILE
     # Only the most frequent words can fill a tile.
-    side = int(np.flatnonzero(np.bincount(rows) * 2 >= TILE**2).max(initial=-1)) + 1
-    tile = np.where((rows < side) & (columns < side), rows * side + columns, side**2)
-    full = np.bincount(tile, minlength=side**2 + 1) * 2 >= TILE**2
-    full[-1] = False
-    dense = full[tile]
-    address = (np.cumsum(full) - 1)[tile[dense]] * TILE**2 + left[dense] % TILE * TILE + right[dense] % TILE
-    counts = np.bincount(address)
+    side = int(np.flatnonzero(np.bincount(left // TILE) * 2 >= TILE**2).max(initial=-1)) + 1
+    near = (left < side * TILE) & (right < side * TILE)
+    tile = left[near] // TILE * side + right[near] // TILE
+    full = np.bincount(tile, minlength=side**2) * 2 >= TILE**2
+    dense, tile = near, tile[full[tile]]
+    dense[near] = full[left[near] // TILE * side + right[near] // TILE]
+    counts = np.bincount((np.cumsum(full) - 1)[tile] * TILE**2 + left[dense] % TILE * TILE + right[dense] % TILE)
     used = np.flatnonzero(counts)
     block, cell = np.flatnonzero(full)[used // TILE**2], used % TILE**2
     pairs = (block // max(side, 1) * TILE + cell // TILE) * size + block % max(side, 1) * TILE + cell % TILE
