@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_document(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; false for NULL.
+
+    Spark's parsers stop at the end of the first value, whatever follows.  So the text is
+    put into an array, once alone and once before another item.  Text that follows the
+    object breaks the array, adds items to it or ends it too early, which makes one of the
+    two counts wrong.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    begins = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(begins & (alone == 1) & (followed == 2), F.lit(False))
+
+
+def parsed_document(text: str, schema: T.StructType) -> Column:
+    """The text column as a struct; NULL if it is no JSON object or goes on after it."""
+    return F.when(is_document(F.col(text)), F.from_json(text, schema, STRICT))
+
 
 def with_document(df: DataFrame, schema: T.StructType, items: str, raw: str = "raw_json") -> DataFrame:
     """Replaces the text column ``raw`` by ``document``, parsed with ``schema``, and its array ``items``.
 
     Spark gives up on a whole array if one item has the wrong type.  Only then is the
     array read again, item by item: good items keep all their fields, and an item that
-    is no object has only NULL fields.  Items declared as text are taken as they are.  A text that goes on after the document's
-    closing brace, like one that is no JSON object, has a NULL document.
+    is no object has only NULL fields.  Items declared as text are taken as they are.  A text
+    that is no JSON object, or goes on after it, has a NULL document.
     """
     kept = [c for c in df.columns if c != raw]
-    complete = F.rtrim(F.col(raw), F.lit(" \t\r\n")).endswith("}")
-    parsed = df.select(*df.columns, F.when(complete, F.from_json(raw, schema)).alias("document"))
+    parsed = df.select(*df.columns, parsed_document(raw, schema).alias("document"))
     item = schema[items].dataType.elementType
     if isinstance(item, T.StringType):
         return parsed.select(*kept, "document", F.col("document")[items].alias(items))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rinkframe.functions.documents import parsed_document
 from rinkframe.sources.schemas import struct as make_struct
 
 _HEADER_TEAMS = make_struct(
@@ -27,9 +28,10 @@ def dim_player(players: DataFrame) -> DataFrame:
 
 def header_teams(bronze: DataFrame) -> DataFrame:
     """(game_id, home_team_id, away_team_id) from the payloads' headers."""
-    header = F.from_json("raw_json", _HEADER_TEAMS)
-    return bronze.select("game_id", header["homeTeam"]["id"].alias("home_team_id"),
-                         header["awayTeam"]["id"].alias("away_team_id"))
+    headers = bronze.select("game_id", parsed_document("raw_json", _HEADER_TEAMS).alias("header"))
+    return headers.select(
+        "game_id", F.col("header.homeTeam.id").alias("home_team_id"), F.col("header.awayTeam.id").alias("away_team_id")
+    )
 
 
 def team_abbreviation_pairs(schedule_games: DataFrame, game_teams: DataFrame) -> DataFrame:

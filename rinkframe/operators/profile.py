@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkframe.functions.documents import is_document
 from rinkframe.functions.json_paths import json_path_kinds
 
 
@@ -31,7 +32,7 @@ def latest_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
 
 def has_field(raw_json: Column, field: str) -> Column:
     """True when a valid JSON document has a non-null top-level ``field``."""
-    doc = F.try_parse_json(raw_json)
+    doc = F.when(is_document(raw_json), F.try_parse_json(raw_json))
     value = F.try_variant_get(doc, f"$.{field}", "variant")
     return F.coalesce(doc.isNotNull() & value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
 

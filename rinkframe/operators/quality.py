@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkframe.functions.documents import parsed_document
 from rinkframe.functions.game_state import padded_situation_code
 from rinkframe.operators.events import SHOT_TYPES, add_missing_event_type_lc
 from rinkframe.operators.facts import FACT_KEYS
@@ -249,10 +250,8 @@ def final_score_audit(bronze: DataFrame, shots: DataFrame) -> DataFrame:
     A shootout win counts as one goal of the winner.  ``matches`` is NULL if a score or
     a team id is missing; goals without an owner count for nobody.
     """
-    text = F.rtrim(F.col("raw_json"), F.lit(" \t\r\n"))
-    document = F.when(text.endswith("}"), F.from_json("raw_json", GAME_RESULT))
     games = (
-        bronze.select(F.col("season").try_cast("long").alias("season"), "game_id", document.alias("game"))
+        bronze.select(F.col("season").try_cast("long").alias("season"), "game_id", parsed_document("raw_json", GAME_RESULT).alias("game"))
         .where("game.gameState = 'OFF'")
         .select("season", "game_id", "game.homeTeam", "game.awayTeam", F.col("game.periodDescriptor.periodType").alias("ended"))
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkframe.functions.documents import parsed_document
 from rinkframe.sources.schemas import SCHEDULE_DOC, SCHEDULE_GAMES
 
 REGULAR_SEASON = 2  # game types: 1 preseason, 2 regular season, 3 playoffs
@@ -18,8 +19,8 @@ def flatten_schedule(docs: DataFrame) -> DataFrame:
     Files that are not valid JSON parse to NULL and give no rows; days without
     games vanish.  Nothing is de-duplicated: a game listed twice gives two rows.
     """
-    doc = F.from_json("raw_json", SCHEDULE_DOC)
-    days = docs.select("season", "source_date", F.explode(doc["gameWeek"]).alias("day"))
+    weeks = docs.select("season", "source_date", parsed_document("raw_json", SCHEDULE_DOC).alias("doc"))
+    days = weeks.select("season", "source_date", F.explode("doc.gameWeek").alias("day"))
     games = days.select(
         "season", "source_date", F.col("day.date").alias("day_date"), F.explode("day.games").alias("g")
     )

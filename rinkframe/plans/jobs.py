@@ -290,9 +290,11 @@ class Runner:
         return begun
 
     # ---- the nightly run -----------------------------------------------------------------
-    def _log(self, stage: str, finished: bool) -> None:
-        row = self.spark.createDataFrame([(self.now, stage, finished, _clock())], schemas.STAGE_LOG)
-        self.store.append(row.coalesce(1), "stage_log")
+    def _log(self, finished: str | None, begun: str | None) -> None:
+        """Stores in one write that a stage has ended and the next one begins."""
+        at = _clock()
+        rows = [(self.now, stage, end, at) for stage, end in ((finished, True), (begun, False)) if stage]
+        self.store.append(self.spark.createDataFrame(rows, schemas.STAGE_LOG).coalesce(1), "stage_log")
 
     def _finished_stages(self) -> set[str]:
         """Stages that the last run has finished, if it did not end; its start time is taken over."""
@@ -318,14 +320,14 @@ class Runner:
         done = self._finished_stages()
         if not done:
             self.bootstrap()
-        for stage in STAGES:
-            if stage in done:
-                continue
-            self._log(stage, finished=False)
+        last = None
+        for stage in [s for s in STAGES if s not in done]:
+            self._log(last, stage)
             if stage == "dq_run":
                 self.views_job()
             jobs[stage]()
-            self._log(stage, finished=True)
+            last = stage
+        self._log(last, None)
         return self.store.read("dq_results").where(F.col("run_ts") == F.lit(self.now).cast("timestamp"))
 
     def stage_report(self) -> DataFrame:

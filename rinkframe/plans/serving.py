@@ -7,6 +7,8 @@ and the label constants are shared.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,20 +106,23 @@ def view_sql(store: TableStore) -> dict[str, str]:
 def publish_views(store: TableStore) -> list[str]:
     """Creates or replaces the views in the store's database; returns their names.
 
-    They are catalog views, so other sessions and later jobs on the same catalog see them.
+    Their definitions are stored beside the tables, so every application that opens the
+    store later sees them.
     """
     sql = view_sql(store)
-    for name, body in sql.items():
-        store.spark.sql(f"CREATE OR REPLACE VIEW {store.name(name)} AS {body}")
+    store.publish_views(sql)
     return list(sql)
 
 
 def published_views(store: TableStore) -> DataFrame:
-    """view_name, column_names and row_count of each view, read by a session of its own."""
-    reader = store.spark.newSession()
+    """view_name, column_names and row_count of each view, as an application finds them that opens the store anew.
+
+    It gets a database of its own, so that all it knows comes from the stored definitions.
+    """
+    opened = TableStore(store.spark.newSession(), store.root, f"{store.database}_{uuid.uuid4().hex[:8]}")
     counts = None
     for name in view_sql(store):
-        view = reader.table(f"{store.database}.{name}")
+        view = opened.spark.table(f"{opened.database}.{name}")
         row = view.agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"), "row_count"
         )

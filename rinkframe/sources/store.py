@@ -10,6 +10,7 @@ is not atomic across partitions.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -27,6 +28,10 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 GAME_BLOCK_SIZE = 1_000
 GAME_PARTITIONS = ("season", "game_block")
 
+# Folder of the definitions that ``publish_views`` leaves beside the tables.
+DEFINITIONS = "view_definitions"
+_DEFINITION = "name string, table_schema string, partition_by array<string>, view_sql string"
+
 
 def with_game_block(df: DataFrame) -> DataFrame:
     return df.withColumn("game_block", F.floor(F.col("game_id") / F.lit(GAME_BLOCK_SIZE)).cast("long"))
@@ -94,6 +99,7 @@ class TableStore:
             raise ValueError(
                 f"database {database!r} already points at {location}, not {self.root}; use another name"
             )
+        self._open_views()
 
     def declare(self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
         """Records a table's schema and partitioning, used when it is created or re-registered."""
@@ -211,6 +217,35 @@ class TableStore:
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
+    def publish_views(self, views: dict[str, str]) -> None:
+        """Creates or replaces views (name to SQL) and stores their definitions beside the tables.
+
+        A view stores no data.  Any later application that opens the store finds the views
+        again, under whatever database name, even if the catalog forgets them between sessions.
+        """
+        for name, sql in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {sql}")
+        listed = self.spark.catalog.listTables(self.database)
+        used = [t.name for t in listed if t.tableType != "VIEW" and not t.isTemporary]
+        tables = [(t, self.read(t).schema.json(), self.partition_columns(t), None) for t in used]
+        own = [(name, None, None, sql.replace(f"`{self.database}`.", "{database}.")) for name, sql in views.items()]
+        rows = self.spark.createDataFrame([*tables, *own], _DEFINITION).coalesce(1)
+        rows.write.mode("overwrite").parquet(self.location(DEFINITIONS))
+
+    def _open_views(self) -> None:
+        """Registers the published views that the catalog lacks, and the tables that they read."""
+        if not self._has_data(self.location(DEFINITIONS)):
+            return
+        stored = self.spark.read.schema(_DEFINITION).parquet(self.location(DEFINITIONS)).collect()
+        known = {t.name for t in self.spark.catalog.listTables(self.database)}
+        for row in stored:
+            if row["view_sql"] is None:
+                self.ensure(row["name"], T.StructType.fromJson(json.loads(row["table_schema"])), tuple(row["partition_by"]))
+        for row in stored:
+            if row["view_sql"] is not None and row["name"] not in known:
+                sql = row["view_sql"].replace("{database}.", f"`{self.database}`.")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(row['name'])} AS {sql}")
+
     def touched(self, table: str, source: DataFrame) -> DataFrame:
         """Target rows in the partitions the source touches (the whole table if unpartitioned)."""
         target = self.read(table)

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from rinkframe.operators.events import event_batch, good_events
 from rinkframe.plans.jobs import STAGES, Runner
 from rinkframe.plans.lakehouse import Lakehouse
 from rinkframe.sources.landed import LandedTables
@@ -46,17 +47,19 @@ def test_a_run_that_fails_at_every_step_ends_complete(spark, data_root, scratch)
 def test_an_interrupted_stream_start_is_completed(spark, data_root, scratch, monkeypatch, broken):
     model = Lakehouse.from_dir(spark, data_root)
     stream = PayloadStream(TableStore(spark, f"{scratch}/{broken}", f"start_{broken}"), model.schedule_games)
-    merge = stream.store.merge
+    append = stream.store.append
 
-    def fail_after(table, *args):
-        merge(table, *args)
+    def fail_after(rows, table):
+        append(rows, table)
         if table == broken:
             raise Outage(table)
 
-    monkeypatch.setattr(stream.store, "merge", fail_after)
+    monkeypatch.setattr(stream.store, "append", fail_after)
     with pytest.raises(Outage):
         stream.start(model.landed.pbp_raw, model.landed.ingestion_state)
     monkeypatch.undo()
     stream.start(model.landed.pbp_raw, model.landed.ingestion_state)
-    assert stream.store.read("play_by_play_raw").count() == model.landed.pbp_raw.count()
-    assert not stream.events().isEmpty() and not stream.store.read("ingestion_state").isEmpty()
+    assert stream.bronze().count() == model.landed.pbp_raw.count()
+    events, parsed = stream.events(), good_events(event_batch(model.landed.pbp_raw))
+    assert events.exceptAll(parsed).isEmpty() and parsed.exceptAll(events).isEmpty()
+    assert not stream.store.read("ingestion_state").isEmpty()

@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from rinkframe.operators import dimensions, events as E, measures, quality, roster as R
+from rinkframe.operators import dimensions, events as E, measures, profile, quality, roster as R, schedule
 from tests.payloads import payload, play
 
 NOW = datetime(2025, 4, 21, tzinfo=timezone.utc)
@@ -30,9 +30,17 @@ def test_one_bad_item_costs_only_itself(spark):
 
 
 def test_text_after_the_document_makes_it_invalid(spark):
-    good = payload(1, [play(1, 1, "hit", {})])
-    found = E.payload_plays(bronze(spark, [(1, good + " \n"), (2, good + " xx")])).collect()
-    assert {r.game_id: r.event_id for r in found} == {1: 1, 2: None}
+    good = payload(1, [play(1, 1, "hit", {})], roster=[spot(1)])
+    # deliberately damaged bodies, made up for the test
+    after = [" xx", " {}", " xx}", "," + good, "] }", ",0] }", ',"a":{}', "}"]
+    docs = bronze(spark, [(1, good + " \n"), *[(i, good + text) for i, text in enumerate(after, 2)]])
+    only_first = {1: 1} | dict.fromkeys(range(2, 10))
+    assert {r.game_id: r.event_id for r in E.payload_plays(docs).collect()} == only_first
+    assert {r.game_id: r.player_id for r in R.parse_roster_spots(docs).collect()} == only_first
+    assert {r.has_roster_spots: r.payloads for r in profile.payload_field_coverage(docs).collect()} == {True: 1, False: 8}
+    week = '{"gameWeek": [{"date": "2025-01-01", "games": [{"id": 7, "gameType": 2}]}]}'
+    files = spark.createDataFrame([("20242025", "2025-01-01", week + text) for text in ["\n", *after]], "season string, source_date string, raw_json string")
+    assert [r.game_id for r in schedule.load_schedule(files, NOW).collect()] == [7]
 
 
 def test_a_name_sent_as_text_stays_as_sent(spark):
