@@ -341,3 +341,37 @@ def penalty_kill_outcomes(penalties: DataFrame, shots: DataFrame) -> DataFrame:
         F.count("*").alias("penalties"), F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"),
         F.count_if(F.col("goals_against") == 0).alias("killed"),
     )
+
+
+def faceoff_pressure(events: DataFrame, shots: DataFrame, seconds: int = 60) -> DataFrame:
+    """Shot attempts for and against within ``seconds`` of play after face-offs, per season, team and zone.
+
+    Each face-off counts for both teams, seen from the own side: the winner's offensive
+    zone is the loser's defensive one.  A new face-off does not end the span, so an attempt
+    can count for several.  A blocked attempt belongs to the blocker's opponent.
+    """
+    owner, home, away = F.col("event_owner_team_id"), F.col("home_team_id"), F.col("away_team_id")
+    second = clock_seconds(F.col("time_in_period"))
+    faceoffs = events.where((F.col("event_type_lc") == "faceoff") & (home != away) & owner.isin(home, away)).select(
+        "season", "game_id", "event_id", "period_number", "zone_code", owner.alias("winner"),
+        F.when(owner == home, away).otherwise(home).alias("loser"), F.col("sort_order").alias("after"), second.alias("begins"),
+    ).where("period_number is not null and begins is not null")
+    attempts = shots.select(
+        "game_id", "period_number", owner.alias("owner"), "is_blocked", F.col("sort_order").alias("place"), second.alias("second")
+    )
+    # A period has some dozens of either, so the pairs of one period stay few.
+    soon = (F.col("place") > F.col("after")) & F.col("second").between(F.col("begins"), F.col("begins") + seconds)
+    pairs = faceoffs.join(attempts, ["game_id", "period_number"]).where(soon)
+    blocked = F.col("is_blocked") == 1
+    own = F.count_if(F.when(blocked, F.col("owner") == F.col("loser")).otherwise(F.col("owner") == F.col("winner")))
+    other = F.count_if(F.when(blocked, F.col("owner") == F.col("winner")).otherwise(F.col("owner") == F.col("loser")))
+    counted = pairs.groupBy("game_id", "event_id").agg(own.alias("own"), other.alias("other"))
+    mirrored = F.when(F.col("zone_code") == "O", "D").when(F.col("zone_code") == "D", "O").otherwise(F.col("zone_code"))
+    sides = F.array(
+        F.struct(F.col("winner").alias("team_id"), "zone_code", F.col("own").alias("attempts_for"), F.col("other").alias("attempts_against")),
+        F.struct(F.col("loser").alias("team_id"), mirrored.alias("zone_code"), F.col("other").alias("attempts_for"), F.col("own").alias("attempts_against")),
+    )
+    each = faceoffs.join(counted, ["game_id", "event_id"], "left").fillna(0, ["own", "other"]).select("season", F.explode(sides).alias("side"))
+    return each.groupBy("season", "side.team_id", "side.zone_code").agg(
+        F.count("*").alias("faceoffs"), F.sum("side.attempts_for").alias("attempts_for"), F.sum("side.attempts_against").alias("attempts_against")
+    )

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from rinkframe.functions.game_state import with_score_state, with_strength_state
 from rinkframe.operators import (
+    change_log,
     dimensions,
     events as event_ops,
+    expected_goals as goals_model,
     measures,
     profile,
     quality,
@@ -528,6 +530,26 @@ def player_team_stints(spark: SparkSession, root: str) -> DataFrame:
     return roster_ops.player_team_stints(_lh(spark, root).roster)
 
 
+def event_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every play that the feed added, changed or removed between successive fetches of its game."""
+    landed = _lh(spark, root).landed
+    return change_log.event_change_log(landed.pbp_raw, landed.pbp_landing)
+
+
+def expected_goals(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of a goal for every unblocked shot attempt, by a stored model of earlier seasons."""
+    shots = _gold(spark, root).fact_shot_attempt
+    folder, _ = _run_folder(spark, "expected_goals")
+    goals_model.train_expected_goals(shots, folder)
+    return goals_model.expected_goals(shots, folder)
+
+
+def line_change_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Shot attempts for and against in the minute after each face-off, per team, zone and season."""
+    lh = _gold(spark, root)
+    return measures.faceoff_pressure(lh.gold_events, lh.fact_shot_attempt)
+
+
 # ---- rehearsals of the stored jobs -------------------------------------------------------
 def _new_runner(spark: SparkSession, root: str, label: str, **options):
     """A runner with the actual time over a new store."""
