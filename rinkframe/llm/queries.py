@@ -93,8 +93,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """The five best matches by inner product for every fiftieth embedding, among all others."""
-    return vector_search.top_matches(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+    """The five best matches by inner product for every fiftieth embedding, among all others.
+
+    A score that is too large for a long is NULL; its rank still counts.
+    """
+    found = vector_search.top_matches(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumn("score", F.col("score").try_cast("long"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 from rinkframe.sources.store import write_scratch
 
 CELLS = 256
+LARGEST = 1e30
 # Queries and vectors that one task compares at a time.
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 2048
 
 
 def whole_numbers(vector: Column, scale: float) -> Column:
-    """Components times ``scale``, rounded down; NULL if one is NULL, not finite or beyond 2**31."""
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < 2.0**31, F.lit(False)))
-    return F.when(usable & vector.isNotNull(), scaled)
+    """Components times ``scale``, rounded down, as doubles; NULL if one is NULL or not finite.
+
+    Larger numbers than ``LARGEST`` count as that.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = F.least(F.greatest(x.cast("double") * scale, F.lit(-LARGEST)), F.lit(LARGEST))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return F.when(usable & vector.isNotNull(), F.transform(vector, whole))
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:
@@ -34,9 +42,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
     turned into whole numbers (``whole_numbers``); rows without a vec_id or a usable
     vector take no part.  Queries are the rows for which ``is_query`` holds; they are
     matched with every row but those of their own vec_id, among vectors of their own
-    length.  Returns query_id, rank (from 1), vec_id and score; ties go to the
-    smaller vec_id, and a query with fewer than ``k`` others gets all.  Repeated
-    rows count once.
+    length.  Returns query_id, rank (from 1), vec_id and score (``inner_product``); ties
+    go to the smaller vec_id, and a query with fewer than ``k`` others gets all.
+    Repeated rows count once.  A vec_id with several vectors is found by any of them, and
+    as a query it gets an answer for each.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), whole_numbers(F.col("embedding"), scale).alias("vector"),
@@ -47,9 +56,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
     # one more than can be asked for, as a query leaves out itself.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     first = rows.select("vec_id", "vector").distinct().withColumn("place", place).where(F.col("place") <= k + 1)
-    classes = write_scratch(
-        first.groupBy("vector").agg(F.min("vec_id").alias("class"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    )
+    classes = first.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    classes = write_scratch(classes.withColumn("class", F.monotonically_increasing_id()))
     asked = rows.where("asks").select("vector").distinct().join(classes.select("class", "vector"), "vector")
     asked = write_scratch(asked.withColumnsRenamed({"class": "query", "vector": "query_vector"}))
     bounds = write_scratch(_bounds(asked, classes, k + 1))
@@ -58,22 +66,34 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: float =
     answers = scored.join(classes.select("class", "ids"), "class").select(
         "query", "score", F.explode("ids").alias("vec_id")
     )
+    # An id with several vectors counts with the best of them.
+    answers = answers.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     answers = answers.withColumn("place", best).where(F.col("place") <= k + 1)
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(
         classes.select(F.col("class").alias("query"), "vector"), "vector"
     ).select("query_id", "query").distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("place"))
     return (
         queries.join(answers, "query").where("vec_id != query_id").withColumn("rank", rank).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
-def _inner_product(a: str, b: str) -> Column:
-    """Exact; NULL where the result does not fit a long."""
-    products = F.zip_with(a, b, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0).cast("long"), lambda total, x: F.try_add(total, x))
+def inner_product(a: str, b: str) -> Column:
+    """Inner product of two arrays of whole numbers, as a decimal.
+
+    It is exact as long as no product needs more than 38 digits.  Beyond that it has the
+    precision of a double, and the largest number of 38 digits as its limit.
+    """
+
+    def exact(kind: str) -> Column:
+        products = F.zip_with(a, b, lambda x, y: F.try_multiply(x.try_cast(kind), y.try_cast(kind)))
+        return F.aggregate(products, F.lit(0).cast(kind), lambda total, x: F.try_add(total, x).cast(kind)).cast("decimal(38,0)")
+
+    rough = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    limited = F.greatest(F.least(rough, F.lit(9.9e37)), F.lit(-9.9e37)).cast("decimal(38,0)")
+    return F.coalesce(exact("long"), exact("decimal(38,0)"), limited)
 
 
 def _bounds(asked: DataFrame, classes: DataFrame, k: int) -> DataFrame:
@@ -82,7 +102,8 @@ def _bounds(asked: DataFrame, classes: DataFrame, k: int) -> DataFrame:
         F.min(F.array_min("vector")).alias("low"), F.max(F.array_max("vector")).alias("high")
     ).first()
     low = low or 0
-    width = max(((high or 0) - low) // CELLS + 1, 1)
+    # A little wider, so that rounding puts no number beyond the last cell.
+    width = ((high or 0) - low) * (1 + 1e-12) // CELLS + 1
 
     # One byte per component is all that the scan reads of a vector.
     cells = F.transform("vector", lambda x: (F.floor((x - low) / width) - CELLS // 2).cast("byte"))
@@ -137,8 +158,8 @@ def _read_in_bound_order(bounds: DataFrame, asked: DataFrame, exact: DataFrame,
 
     def read(wanted: DataFrame) -> DataFrame:
         return wanted.join(exact, "class").join(asked, "query").select(
-            "query", "class", _inner_product("vector", "query_vector").alias("score")
-        ).where("score is not null")
+            "query", "class", inner_product("vector", "query_vector").alias("score")
+        )
 
     head = write_scratch(read(ordered.where(F.col("place") <= k)))
     reached = head.groupBy("query").agg(F.min("score").alias("reached"), F.count("*").alias("n"))
