@@ -22,6 +22,7 @@ from rinkframe.llm.words import mixed
 
 UNDETERMINED = "und"
 SLOTS, HASHES = 2**18, 3
+PARTS = 64  # of a language's documents, while the sample is drawn
 STRETCH = 2**18  # characters of a text that are looked at together
 
 
@@ -88,19 +89,19 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500, trigrams_per
     """Fits the filters on at most ``docs_per_language`` labelled documents of each language.
 
     ``docs`` has doc_id, text and lang; the sample is the rows whose doc_id has the
-    lowest hash.  An trigram belongs to each language
-    that uses it at least a quarter as often as the language that uses it most; the
+    lowest hash.  A trigram belongs to each language that uses it at least a quarter as often as the language that uses it most; the
     ``trigrams_per_language`` most frequent ones are kept.  Rows that lack one of
     the three teach nothing.
     """
     labelled = docs.where("doc_id is not null and text is not null and lang is not null").select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    last = (
-        labelled.select("lang", "draw").withColumn("place", place).where(F.col("place") <= docs_per_language)
-        .groupBy("lang").agg(F.max("draw").alias("last"))
-    )
+    # The lowest hashes are taken from parts of each language first, as one may hold most documents.
+    lowest = labelled.select("lang", "draw", F.pmod("draw", F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        lowest = lowest.withColumn("place", place).where(F.col("place") <= docs_per_language)
+    last = lowest.groupBy("lang").agg(F.max("draw").alias("last"))
     # one row per language
     sample = labelled.join(F.broadcast(last), "lang").where("draw <= last")
 

@@ -1,7 +1,7 @@
 """Shuffles a corpus of any size into training shards, in two passes.
 
 The first pass scatters the rows over buckets that fit into memory, by a seeded hash of
-their ids.  The second shuffles each bucket with ``shuffle`` (a Fisher-Yates shuffle) and
+their ids and texts.  The second shuffles each bucket with ``shuffle`` (a Fisher-Yates shuffle) and
 deals its rows out to the shards in turn, going on where the bucket before it stopped.
 """
 
@@ -24,14 +24,14 @@ def write_shuffled_shards(
     Each shard is a folder ``shard=N`` of Parquet files, and row counts of shards differ
     by one at most.  Returns the written table: row (a struct of all columns), slot (the
     place in the shard, gapless from 0) and shard.  No row is left out: NULL ids, NULL
-    texts and repeated rows are dealt like any other, but rows with the same doc_id share
-    a bucket, so an id must not fill one by itself.  The same rows and settings give the
-    same shards.
+    texts and repeated rows are dealt like any other.  Rows with the same doc_id and text
+    share a bucket, so one such row must not be repeated until it fills one by itself.
+    The same rows and settings give the same shards.
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(text_bytes(F.col("text")))).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket")
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = docs.select(bucket).groupBy("bucket").count().select(

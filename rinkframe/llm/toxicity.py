@@ -49,7 +49,7 @@ def word_traits(word: str, lexicon: frozenset[str]) -> tuple:
     runs = set(_LETTERS.findall(word.lower()))
     return (
         bool(stems(word) & lexicon), bool(runs & SECOND_PERSON),
-        min(len(_UPPER.findall(word)), 1000), min(len(_MARKS.findall(word)), 1000), bool(_DISGUISED.search(word)),
+        len(_UPPER.findall(word)), len(_MARKS.findall(word)), bool(_DISGUISED.search(word)),
     )
 
 
@@ -72,7 +72,7 @@ def text_features(traits: np.ndarray) -> np.ndarray:
 def features(text: Column, lexicon: frozenset[str]) -> Column:
     @F.pandas_udf("array<double>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = WordTable(lambda word: word_traits(word, lexicon), len(SHARES), np.int16)
+        table = WordTable(lambda word: word_traits(word, lexicon), len(SHARES), np.int32)
         for texts in batches:
             found = []
             for value in texts:

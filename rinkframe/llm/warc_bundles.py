@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rinkframe.sources.store import write_scratch
 
 FRAME_BYTES, BUNDLE_BYTES = 2**18, 2**26
+MOST_TASKS = 20_000  # that read archives; each reads several bundles if there are more
 # The seek table is a skippable frame: entries of two sizes, then a footer.
 SKIPPABLE, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = struct.Struct("<II"), struct.Struct("<IBI")
@@ -74,8 +75,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def arrow_uri(folder: str) -> str:
+    """A folder's address as Arrow writes it; Spark uses other names for some stores."""
+    folder = re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", folder))
+    return re.sub(r"^wasbs?://([^@/]+)@([^./]+)\.blob\.", r"abfss://\1@\2.dfs.", folder)
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 class BundleWriter:
@@ -201,7 +208,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
         if reader:
             reader.close()
 
-    ordered = index.select("bundle", "frame", "offset", "length").repartition("bundle").sortWithinPartitions("bundle", "frame", "offset")
+    # The index is small next to the bundles, so its size must not decide how many tasks read them.
+    bundles = index.select("bundle").distinct().count()
+    tasks = min(max(bundles, 1), MOST_TASKS)
+    ordered = index.select("bundle", "frame", "offset", "length").repartition(tasks, "bundle").sortWithinPartitions("bundle", "frame", "offset")
     return ordered.mapInPandas(read, RECORDS)
 
 

@@ -26,6 +26,7 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     vectors = {i: [float(x) for x in v] for i, v in enumerate(random.normal(size=(150, 8)))}
     vectors |= {i: vectors[0] for i in range(200, 230)}  # a large group of equal vectors
     vectors |= {300: [0.0] * 8, 301: [1e6] * 8, 302: [1.0, 2.0], 303: [2.0, 1.0]}
+    vectors |= {310: [9e6, 0.0, -9e6, 1.0] * 2, 311: [3e9] + [0.0] * 7, 315: [-4e12] * 8}  # too large for 32 or 64 bits
     odd = [(400, None), (401, [1.0, None] * 4), (402, [float("nan")] * 8), (403, [float("inf")] * 8), (None, [1.0] * 8)]
     rows = [(i, v, 0) for i, v in [*vectors.items(), *odd, (5, vectors[5])]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int")
@@ -39,6 +40,15 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_matches(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_id_with_two_vectors_is_found_by_both(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 0.0]), (3, [0.0, 2.0]), (4, [1e300, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_matches(table, F.col("vec_id").isin(1, 3), k=2, scale=1.0).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, int(r.score)) for r in found) == [
+        (1, 1, 3, 2), (1, 1, 4, 10**30), (1, 2, 2, 0), (1, 2, 2, 3), (3, 1, 1, 2), (3, 2, 2, 0),
+    ]
+
+
 def measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -96,10 +106,15 @@ def test_archives_return_every_page(spark, folder):
     assert W.read_archives(W.write_archives(table.limit(0), folder, date="2025-01-01T00:00:00Z"), folder).count() == 0
 
 
+def test_addresses_of_stores_are_translated():
+    assert W.arrow_uri("s3a://b/x") == "s3://b/x" and W.arrow_uri("file:/tmp/x") == "file:///tmp/x"
+    assert W.arrow_uri("wasbs://c@acc.blob.core.windows.net/x") == "abfss://c@acc.dfs.core.windows.net/x"
+
+
 def test_license_notices_are_confirmed_by_wording(spark):
     texts = [
         *odd_texts(), "Some text.\nLicensed under the Apache License, Version 2.0.\nMore", "and | x\nReleased under the MIT License.",
-        "Licensed under the Apache License, Version 1.1.", "A license to cook. All rights reserved.", license_scan.TEMPLATES[14][1],
+        "Licensed under the Apache License, Version 1.1.", "A license to cook. All rights reserved.", next(t for _, t, _ in license_scan.TEMPLATES if t.startswith("Permission")),
     ]
     found = {r.doc_id: [(n.license, n.differences) for n in r.notices] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
     first = len(odd_texts())
@@ -111,9 +126,35 @@ def test_license_notices_are_confirmed_by_wording(spark):
 
 
 def test_every_known_notice_is_found_among_other_sentences(spark):
-    texts = [f"Some text before it. {wording} More text." for _, wording in license_scan.TEMPLATES]
+    texts = [f"Some text before it. {wording} More text." for _, wording, _ in license_scan.TEMPLATES]
     found = {r.doc_id: [(n.license, n.differences) for n in r.notices] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
-    assert found == {i: [(name, [])] for i, (name, _) in enumerate(license_scan.TEMPLATES)}
+    assert found == {i: [(name, [])] for i, (name, _, _) in enumerate(license_scan.TEMPLATES)}
+
+
+def test_notices_name_the_right_license_or_none(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clause = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    expected = {
+        commons.format("Attribution-NonCommercial"): ["CC-BY-NC-4.0"],
+        commons.format("Attribution-NoDerivatives"): ["CC-BY-ND-4.0"],
+        commons.format("Attribution-ShareAlike"): ["CC-BY-SA-4.0"],
+        commons.format("Attribution"): ["CC-BY-4.0"],
+        commons.format("Attribution-SomethingElse"): [],
+        gnu.format("GNU Affero General Public License", 3): ["AGPL-3.0"],
+        gnu.format("GNU Lesser General Public License", 3): ["LGPL-3.0"],
+        gnu.format("GNU Lesser General Public License", 2.1): ["LGPL-2.1"],
+        gnu.format("GNU General Public License", 2): ["GPL-2.0"],
+        gnu.format("GNU Somewhat General Public License", 2): [],
+        "This file is not licensed under the Apache License, Version 2.0.": [],
+        "It was never released under the MIT License.": [],
+        f"{opening}\n\n1. Keep this notice.": ["BSD-2-Clause"],
+        f"{opening}\n\n{clause}": ["BSD-3-Clause", "BSD-3-Clause"],
+        "A driving license is required. Some rights reserved seats.": [],
+    }
+    rows = license_scan.scan_licenses(documents(spark, list(expected))).collect()
+    assert {list(expected)[r.doc_id]: [n.license for n in r.notices] for r in rows} == expected
 
 
 def test_a_short_notice_is_found_at_the_end_of_a_long_footer(spark):
