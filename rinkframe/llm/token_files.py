@@ -24,6 +24,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def _id_type(vocabulary: int) -> str:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_bytes: int = 2**26
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_bytes: int = 2**25
 ) -> None:
     """Writes the ids of every row of ``docs``, each followed by ``end_id``, in ascending order of doc_id.
 
@@ -95,27 +96,27 @@ def write_token_files(
     dictionary = trained_dictionary(docs, tokenizer_file)
     spark.createDataFrame([(dictionary,)], "dictionary binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(ranks)
         kind = np.dtype(_id_type(tokenizer.size))
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         entries, offset = [], 0
         for batch in batches:
             frames, held = [], 0
-            for doc_id, missing, text in zip(batch["doc_id"].fillna(0).astype("int64"), batch["doc_id"].isna(), batch["text"]):
-                ids = np.append(tokenizer.ids(text), np.uint32(end_id)).astype(kind)
+            for doc_id, text in zip(*batch.columns):
+                ids = np.append(tokenizer.ids(text.as_py()), np.uint32(end_id)).astype(kind)
                 frames.append(compressor.compress(ids.tobytes()))
-                entries.append(np.array((doc_id, not missing, offset, len(frames[-1]), len(ids)), ENTRY))
+                entries.append((doc_id.as_py() or 0, doc_id.is_valid, offset, len(frames[-1]), len(ids)))
                 offset, held = offset + len(frames[-1]) + 1, held + len(frames[-1])
-                if held > 2**24:
-                    yield pd.DataFrame({"part": frames})
+                if held > 2**22:
+                    yield pa.record_batch({"part": frames})
                     frames, held = [], 0
-            yield pd.DataFrame({"part": frames})
+            yield pa.record_batch({"part": pa.array(frames, pa.binary())})
         if entries:
             index = np.array(entries, ENTRY)
             digest = hashlib.sha256(dictionary).digest()
             footer = struct.pack(FOOTER, len(index), kind.itemsize, digest, MAGIC, int(index["tokens"].sum()))
-            yield pd.DataFrame({"part": [index.tobytes() + footer]})
+            yield pa.record_batch({"part": [index.tobytes() + footer]})
 
     text = F.col("text").cast("string").alias("text")
     files = (docs.select(text).agg(F.sum(F.octet_length("text"))).first()[0] or 0) // file_bytes + 1
@@ -123,7 +124,7 @@ def write_token_files(
     order = [F.col("doc_id").asc_nulls_last(), F.col("row")]
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, F.monotonically_increasing_id().alias("row"))
     ordered = ordered.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    parts = ordered.select("doc_id", "text").mapInPandas(write, "part binary")
+    parts = ordered.select("doc_id", "text").mapInArrow(write, "part binary")
     parts.select(F.col("part").cast("string")).write.text(f"{folder}/files", lineSep="\n")
 
 
@@ -144,12 +145,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for start, content in zip(batch["start"], batch["content"]):
                 file = TokenFile(io.BytesIO(content), dictionary)
                 first = start + np.cumsum(file.index["tokens"]) - file.index["tokens"]
-                for low in range(0, len(file.index), 2000):
-                    places = range(low, min(low + 2000, len(file.index)))
-                    part = file.index[low : low + 2000]
+                for low in range(0, len(file.index), 500):
+                    places = range(low, min(low + 500, len(file.index)))
+                    part = file.index[low : low + 500]
                     yield pd.DataFrame({
                         "doc_id": pd.Series(part["doc_id"]).astype("Int64").where(part["has_id"]),
-                        "first": first[low : low + 2000].astype("int64"),
+                        "first": first[low : low + 500].astype("int64"),
                         "ids": [file.ids(i).astype("<u4").tobytes() for i in places],
                     })
 

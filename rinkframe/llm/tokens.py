@@ -27,7 +27,12 @@ class ByteTokenizer:
         ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.size = len(ids) + 1
         self._words = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={END_OF_TEXT: len(ids)})
-        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ids, special_tokens={})
+        self._ids = ids
+
+    @functools.cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """Takes a text as one word."""
+        return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=self._ids, special_tokens={})
 
     def ids(self, text: str | None) -> np.ndarray:
         """Ids of a whole text as unsigned 32-bit numbers; none for NULL."""
