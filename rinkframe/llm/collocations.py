@@ -10,10 +10,12 @@ of three.  Counts of tasks are then added up by phrase.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ from rinkframe.llm.words import mixed
 from rinkframe.sources.store import write_scratch
 
 TILE = 256  # words on each side of a tile
-BLOCK_WORDS = 2**21  # words that a task counts at a time
-TEXT_BYTES = 2**22  # bytes that are split at a time, and rows that are passed on
+BLOCK_WORDS = 2**20  # words that a task counts at a time
+TEXT_BYTES = 2**20  # bytes that are split at a time, and rows that are passed on
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", BREAK * 9)
 COUNTS = "lang string, words int, phrase binary, n long"
 # Frequent phrases are marked in a table of fixed size.  A mark set by another phrase costs time, but changes no result.
-MARKS, MARK_BITS = 2, 2**27
+MARK_BITS, CHUNK_BITS = 2**26, 2**19
 SHARES = 256  # parts of a language's phrases that are ranked by themselves first
 
 
@@ -70,10 +72,9 @@ def longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed(mixed(hashes) + words)
 
 
-def mark_bits(hashes: np.ndarray, lang: str) -> list[np.ndarray]:
-    """The bits that stand for phrases of a language."""
-    hashes = mixed(hashes ^ word_hashes(np.array([lang], dtype=object)))
-    return [((hashes >> np.uint64(32 * i)) % np.uint64(MARK_BITS)).astype(np.int64) for i in range(MARKS)]
+def mark_bits(hashes: np.ndarray, lang: str) -> np.ndarray:
+    """The bit that stands for each phrase of a language."""
+    return (mixed(hashes ^ word_hashes(np.array([lang], dtype=object))) % np.uint64(MARK_BITS)).astype(np.int64)
 
 
 def phrase_counts(
@@ -103,13 +104,13 @@ def phrase_counts(
         places = np.flatnonzero((here[:-1] >= 0) & (here[1:] >= 0))
         if size < length:
             bits = mark_bits(longer(hashes[here[places]], word_hash[last[here[places + 1]]]), lang)
-            places = places[np.logical_and.reduce([frequent[bit // 8] >> (bit % 8).astype(np.uint8) & 1 for bit in bits]) > 0]
+            places = places[frequent[bits // 8] >> (bits % 8).astype(np.uint8) & 1 > 0]
         left, right = here[places], here[places + 1]
         pairs, times = pair_counts(left, right, len(phrases))
         if size == length:
-            for start in range(0, len(pairs), TEXT_BYTES // 16):
-                first, second = np.divmod(pairs[start : start + TEXT_BYTES // 16], len(phrases))
-                yield size, phrases[first] + b" " + names[last[second]], times[start : start + TEXT_BYTES // 16]
+            for start in range(0, len(pairs), TEXT_BYTES // 8):
+                first, second = np.divmod(pairs[start : start + TEXT_BYTES // 8], len(phrases))
+                yield size, phrases[first] + b" " + names[last[second]], times[start : start + TEXT_BYTES // 8]
             return
         # Frequent phrases get numbers by frequency, and each place that of the phrase that begins there.
         by_pair = np.argsort(pairs)
@@ -126,14 +127,17 @@ def phrase_counts(
 def _counted(texts: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
     """(lang, words, phrase, n) over all texts; see ``phrase_counts``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = Numbers({BREAK: 0}), {}, 0
 
-        def counts() -> Iterator[pd.DataFrame]:
+        def counts() -> Iterator[pa.RecordBatch]:
             words = list(numbers)
             for lang, parts in held.items():
-                for length_found, phrases, times in phrase_counts(np.concatenate(parts), words, lang, length, frequent):
-                    yield pd.DataFrame({"lang": lang, "words": length_found, "phrase": phrases, "n": times})
+                for size_found, phrases, times in phrase_counts(np.concatenate(parts), words, lang, length, frequent):
+                    yield pa.record_batch({
+                        "lang": pa.repeat(lang, len(times)), "words": pa.repeat(pa.scalar(size_found, pa.int32()), len(times)),
+                        "phrase": pa.array(phrases, pa.binary()), "n": times,
+                    })
 
         for batch in batches:
             for lang, text in _joined(batch):
@@ -145,21 +149,19 @@ def _counted(texts: DataFrame, length: int, frequent: np.ndarray | None) -> Data
                     numbers, held, size = Numbers({BREAK: 0}), {}, 0
         yield from counts()
 
-    counts = texts.mapInPandas(count, COUNTS).withColumn("phrase", F.col("phrase").cast("string"))
+    counts = texts.select("lang", "text").mapInArrow(count, COUNTS).withColumn("phrase", F.col("phrase").cast("string"))
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _joined(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
+def _joined(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     """(lang, text) with some texts of one language at a time, each followed by a ``BREAK``."""
-    for lang, texts in batch.groupby("lang")["text"]:
-        waiting, size = [], 0
-        for text in texts:
-            waiting += [text, BREAK]
-            size += len(text)
-            if size > TEXT_BYTES:
-                yield lang, b"".join(waiting)
-                waiting, size = [], 0
-        yield lang, b"".join(waiting)
+    waiting = defaultdict(bytearray)
+    for lang, text in zip(*batch.columns):
+        together = waiting[lang.as_py()]
+        together += text.as_py() + BREAK
+        if len(together) > TEXT_BYTES:
+            yield lang.as_py(), bytes(waiting.pop(lang.as_py()))
+    yield from ((lang, bytes(text)) for lang, text in waiting.items())
 
 
 def _marks(frequent: DataFrame) -> np.ndarray:
@@ -172,14 +174,18 @@ def _marks(frequent: DataFrame) -> np.ndarray:
                 hashes = words[0]
                 for word in words[1:]:
                     hashes = longer(hashes, word)
-                bits = np.unique(np.concatenate(mark_bits(hashes, lang)))
-                yield pd.DataFrame({"place": bits // 64, "bits": (np.uint64(1) << (bits % 64).astype(np.uint64)).view(np.int64)})
-
-    found = frequent.select("lang", "words", F.col("phrase").cast("binary").alias("phrase")).mapInPandas(mark, "place long, bits long")
-    marks = np.zeros(MARK_BITS // 64, np.int64)
-    rows = found.groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
-    marks[rows["place"]] = rows["bits"]
-    return marks.view(np.uint8)
+                yield pd.DataFrame({"bit": np.unique(mark_bits(hashes, lang))})
+
+    def pack(bits: pd.DataFrame) -> pd.DataFrame:
+        chunk = np.zeros(CHUNK_BITS, np.uint8)
+        chunk[bits["bit"] % CHUNK_BITS] = 1
+        return pd.DataFrame({"chunk": bits["bit"][:1] // CHUNK_BITS, "bits": [np.packbits(chunk, bitorder="little").tobytes()]})
+
+    found = frequent.select("lang", "words", F.col("phrase").cast("binary").alias("phrase")).mapInPandas(mark, "bit long").distinct()
+    marks = np.zeros((MARK_BITS // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
+    for row in found.groupBy(F.floor(F.col("bit") / CHUNK_BITS)).applyInPandas(pack, "chunk long, bits binary").toLocalIterator():
+        marks[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
 
 
 def _words(start: Column | int, length: Column | int) -> Column:
