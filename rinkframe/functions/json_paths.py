@@ -3,9 +3,8 @@
 A path joins object keys with '.' and writes array elements as '[]', e.g.
 ``plays[].details.xCoord``; the root is not a path.  Kinds follow the JSON
 grammar, with numbers split into ``integer`` and ``decimal`` (written with a
-fraction or an exponent).  The walk runs in an Arrow-batched pandas UDF: the
-only per-document Python in the library, because no built-in reports the
-kinds of every path of a document.
+fraction or an exponent).  The walk runs in an Arrow-batched pandas UDF, because
+no built-in reports the kinds of every path of a document.
 """
 
 from __future__ import annotations
