@@ -57,3 +57,26 @@ def schedule_summary(schedule_games: DataFrame) -> DataFrame:
         F.min("game_date").alias("first_game_date"),
         F.max("game_date").alias("last_game_date"),
     )
+
+
+LISTINGS = """gameWeek array<struct<date: string, games: array<struct<
+    id: bigint, season: bigint, gameType: int, gameState: string, homeTeam: struct<id: bigint>, awayTeam: struct<id: bigint>>>>>"""
+
+
+def newest_listings(docs: DataFrame) -> DataFrame:
+    """One row per game as last listed: by fetch time, then path, then place in the file.
+
+    All game types count.  Only the winning listing of a file is shuffled, so weeks that are
+    fetched again and again cost little.
+    """
+    weeks = docs.select("fetched_at", "file_path", parsed_document("raw_json", LISTINGS)["gameWeek"].alias("days"))
+    days = weeks.select("fetched_at", "file_path", F.posexplode("days").alias("day_place", "day"))
+    games = days.select("fetched_at", "file_path", "day_place", "day.date", F.posexplode("day.games").alias("place", "game"))
+    listing = F.struct(
+        "game.season", F.col("game.gameType").alias("game_type"), F.col("game.gameState").alias("game_state"),
+        F.try_to_date("date", "yyyy-MM-dd").alias("game_date"),
+        F.col("game.homeTeam.id").alias("home_team_id"), F.col("game.awayTeam.id").alias("away_team_id"),
+    )
+    newest = F.max_by(listing, F.struct("fetched_at", "file_path", "day_place", "place")).alias("listing")
+    known = games.where("game.id is not null")
+    return known.groupBy(F.col("game.id").alias("game_id")).agg(newest).select("game_id", "listing.*")

@@ -30,8 +30,11 @@ from rinkframe.operators import (
     kpis,
     merge,
     quality,
+    recovery,
+    restatement,
     roster as roster_ops,
     schedule,
+    scouting,
 )
 from rinkframe.plans.lakehouse import (
     DEFAULT_RUN_TIME,
@@ -278,13 +281,64 @@ class Runner:
             self.reached(f"{table} stored")
         return self.store.read("dq_results").where(this_run)
 
-    def audit_loaded_games(self) -> datetime:
-        """Brings events and gold up to date with bronze and audits them; returns the audit's time."""
-        self.silver_events_job()
+    def gold_jobs(self) -> None:
+        """Rebuilds all facts and KPI tables from the stored events."""
         for name in FACT_TABLES:
             self.fact_job(name)
         for name in quality.KPI_TABLES:
             self.kpi_job(name)
+
+    def restate_kpis(self) -> DataFrame:
+        """Carries corrected payloads through to the KPI tables; returns whose published figures changed."""
+        published = {name: write_scratch(self.store.read(name)) for name in quality.KPI_TABLES}
+        self.ingest_job(reprocess=True)
+        self.silver_events_job(reprocess=True)
+        self.gold_jobs()
+        return restatement.restated_figures(published, {name: self.store.read(name) for name in quality.KPI_TABLES})
+
+    def recover_missing_games(self) -> DataFrame:
+        """Loads finished games that have no events from their newest usable file; reports on each.
+
+        The file takes the place of the game's payload in bronze.  Games with events are not
+        touched, so a second run only lists what is still missing.
+        """
+        listings = schedule.newest_listings(self.landed.schedule_docs)
+        missing = write_scratch(recovery.missing_games(listings, self.store.read("events")))
+        usable = write_scratch(recovery.usable_files(self.landed.pbp_landing, missing))
+        files = self.landed.pbp_landing.join(usable.select("file_path"), "file_path", "left_semi")
+        payloads = write_scratch(with_game_block(files.withColumn("ingested_at", F.col("fetched_at")).drop("fetched_at", "file_path")))
+        self.store.merge(
+            "play_by_play_raw", payloads, lambda target: with_game_block(bronze_ops.upsert_payloads(target, payloads))
+        )
+        self.reached("payloads recovered")
+        self.silver_events_job()
+        return recovery.recovery_report(
+            missing, usable, self.store.read("play_by_play_raw"), self.landed.pbp_landing, self.store.read("events")
+        )
+
+    def adopt_events(self, older: DataFrame) -> None:
+        """Takes over the events that an earlier release stored, as a table of the current schema.
+
+        Rows written before ``event_type_lc`` existed get it from their event type; only
+        partitions that hold such rows are written again.
+        """
+        if not self.store.exists("events"):
+            self.store.replace(with_game_block(older), "events", partition_by=GAME_PARTITIONS)
+        self.upgrade_events_table()
+        self.reached("events adopted")
+        lacking = self.store.read("events").where("event_type_lc is null and event_type is not null")
+        self.store.merge(
+            "events", lacking, lambda target: target.withColumn("event_type_lc", F.coalesce("event_type_lc", F.lower("event_type")))
+        )
+
+    def season_comparison(self) -> DataFrame:
+        """Each team's stored seasons beside the season before."""
+        return scouting.season_over_season(*[self.store.read(name) for name in FACT_TABLES])
+
+    def audit_loaded_games(self) -> datetime:
+        """Brings events and gold up to date with bronze and audits them; returns the audit's time."""
+        self.silver_events_job()
+        self.gold_jobs()
         begun = _clock()
         self.dq_job(begun)
         return begun

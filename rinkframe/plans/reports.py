@@ -22,8 +22,10 @@ from rinkframe.operators import (
     measures,
     profile,
     quality,
+    ratings,
     roster as roster_ops,
     schedule,
+    scouting,
     views,
 )
 from rinkframe.plans.lakehouse import Lakehouse
@@ -550,6 +552,36 @@ def line_change_pressure(spark: SparkSession, root: str) -> DataFrame:
     return measures.faceoff_pressure(lh.gold_events, lh.fact_shot_attempt)
 
 
+def player_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's figures over the last ten games as known before each game, and the goals then scored."""
+    lh = _gold(spark, root)
+    return scouting.player_form(lh.roster, lh.fact_shot_attempt, lh.fact_penalty, lh.fact_hit)
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Goal margin per team and season, adjusted for the strength of the opponents."""
+    return ratings.team_ratings(ratings.game_margins(_lh(spark, root).bronze))
+
+
+def style_vs_success(spark: SparkSession, root: str) -> DataFrame:
+    """How far hits, penalties, blocks and shots go with a team's goal margin, per season."""
+    lh = _gold(spark, root)
+    rated = ratings.team_ratings(ratings.game_margins(lh.bronze))
+    return ratings.style_vs_success(rated, lh.kpi_hits_60_by_state, lh.kpi_penalties_taken_drawn, lh.kpi_blocks_vs_sog)
+
+
+def scouting_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each side of every coming game: the opponent's main goalie and weak spots, penalties and hits."""
+    lh = _gold(spark, root)
+    shots = lh.fact_shot_attempt
+    cells = measures.goalie_cells_vs_league(lh.kpi_goalie_location_grid, lh.v_goalie_location_grid_league, lh.qualified_goalies())
+    return scouting.scouting_report(
+        schedule.newest_listings(lh.landed.schedule_docs),
+        scouting.main_goalies(roster_ops.player_current_team(lh.roster), shots),
+        measures.save_pct_vs_league(shots), cells, lh.fact_penalty, measures.hits_60_league_rank(lh.kpi_hits_60_by_state),
+    )
+
+
 # ---- rehearsals of the stored jobs -------------------------------------------------------
 def _new_runner(spark: SparkSession, root: str, label: str, **options):
     """A runner with the actual time over a new store."""
@@ -598,3 +630,39 @@ def dq_drift(spark: SparkSession, root: str) -> DataFrame:
     runner.schedule_job()
     runner.ingest_job()
     return quality.audit_drift(runner.store.read("dq_results"), previous, runner.audit_loaded_games())
+
+
+def _loaded_runner(spark: SparkSession, root: str, label: str):
+    """A runner whose new store holds the schedule, bronze and events of a first load."""
+    runner = _new_runner(spark, root, label)
+    runner.bootstrap()
+    runner.schedule_job()
+    runner.ingest_job()
+    runner.silver_events_job()
+    return runner
+
+
+def kpi_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Whose published KPI figures change when corrected payloads are applied."""
+    runner = _loaded_runner(spark, root, "kpi_restatement")
+    runner.gold_jobs()
+    return runner.restate_kpis()
+
+
+def missing_game_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Finished games without events: recovered from a landed file, or to be fetched again."""
+    return _loaded_runner(spark, root, "missing_games").recover_missing_games()
+
+
+def season_over_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each team against its season before, with the season that an earlier release stored."""
+    from rinkframe.sources.landed import read_table
+
+    runner = _new_runner(spark, root, "season_over_season")
+    runner.adopt_events(read_table(spark, root, "old_events"))
+    runner.bootstrap()
+    runner.schedule_job()
+    runner.ingest_job()
+    runner.silver_events_job()
+    runner.gold_jobs()
+    return runner.season_comparison()
