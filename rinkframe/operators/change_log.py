@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe.functions.documents import parsed_document
-from rinkframe.sources.store import write_scratch
+from rinkframe.sources.store import payload_batches, write_scratch
 
 ORDER = ("game_id", "version_time", "is_landed", "file_path")
 
@@ -49,25 +49,30 @@ def changed_fields(before: str, after: str) -> list[str]:
 
 
 def _differences(before: str, after: str) -> Column:
-    """``changed_fields`` of two columns."""
+    """``changed_fields`` of two columns; NULL where one of them is."""
 
     @F.pandas_udf("array<string>")
     def compare(old: pd.Series, new: pd.Series) -> pd.Series:
-        return pd.Series([changed_fields(a, b) for a, b in zip(old, new)], dtype=object)
+        return pd.Series([changed_fields(a, b) if a and b else None for a, b in zip(old, new)], dtype=object)
 
     return compare(before, after)
 
 
-def _plays(raw_json: str) -> Column:
-    """(event_id, play) of each event of a payload, the last one if an id is repeated."""
-    texts = parsed_document(raw_json, "plays array<string>")["plays"]
+def _plays(payloads: DataFrame) -> DataFrame:
+    """One row per event of each version: the last play with its id, and ``place`` from 0 among the version's rows."""
+    texts = parsed_document("raw_json", "plays array<string>")["plays"]
     plays = F.transform(texts, lambda play: F.struct(F.from_json(play, "eventId int")["eventId"].alias("event_id"), play.alias("play")))
-    return F.filter(plays, lambda play: play["event_id"].isNotNull())
+    known = payloads.select("version", *ORDER, F.filter(plays, lambda play: play["event_id"].isNotNull()).alias("plays"))
+    ids = known.withColumn("ids", F.transform("plays", lambda play: play["event_id"]))
+    repeats = F.size(F.array_distinct("ids")) < F.size("ids")
+    last = F.filter("plays", lambda play, i: ~F.array_contains(F.slice("ids", i + 2, F.size("ids")), play["event_id"]))
+    items = ids.select("version", *ORDER, F.posexplode(F.when(repeats, last).otherwise(F.col("plays"))).alias("place", "item"))
+    return items.select("version", *ORDER, "place", "item.event_id", "item.play")
 
 
 def numbered(versions: DataFrame) -> DataFrame:
     """``versions`` with consecutive numbers in ``ORDER`` (NULL first), counted part by part."""
-    order = [F.col(name).asc_nulls_first() for name in ORDER]
+    order = [F.col(name).asc_nulls_first() for name in (*ORDER, "version")]
     parts = write_scratch(versions.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per part
@@ -86,30 +91,26 @@ def event_change_log(payloads: DataFrame, landing: DataFrame) -> DataFrame:
     """
     stored = payloads.select("game_id", F.col("ingested_at").alias("version_time"), F.lit(False).alias("is_landed"), F.lit(None).cast("string").alias("file_path"), "raw_json")
     landed = landing.select("game_id", F.col("fetched_at").alias("version_time"), F.lit(True).alias("is_landed"), "file_path", "raw_json")
-    parsed = stored.unionByName(landed).select(*ORDER, _plays("raw_json").alias("plays")).where(F.size("plays") > 0)
-    parsed = write_scratch(parsed)
+    texts = stored.unionByName(landed).withColumn("version", F.monotonically_increasing_id())
+    # Stored play by play, so that no later step holds rows as large as a payload.
+    with payload_batches(payloads.sparkSession):
+        plays = write_scratch(_plays(texts))
 
-    versions = write_scratch(numbered(parsed.select(*ORDER)))
+    versions = write_scratch(numbered(plays.where("place = 0").select("version", *ORDER)))
     next_one = versions.select("game_id", (F.col("number") - 1).alias("number"))
     has_next = versions.join(next_one, ["game_id", "number"], "left_semi")
     previous = versions.select("game_id", (F.col("number") + 1).alias("number"))
     has_previous = versions.join(previous, ["game_id", "number"], "left_semi")
 
     def plays_of(chosen: DataFrame, number: Column, name: str) -> DataFrame:
-        same = [parsed[c].eqNullSafe(chosen[c]) for c in ORDER]
-        last = F.filter("plays", lambda play, i: F.array_position(F.reverse("ids"), play["event_id"]) == F.size("ids") - i)
-        found = parsed.join(chosen, same).select(number.alias("number"), "plays", F.transform("plays", lambda play: play["event_id"]).alias("ids"))
-        return found.select("number", F.explode(last).alias("item")).select("number", "item.event_id", F.col("item.play").alias(name))
+        found = plays.select("version", "event_id", F.col("play").alias(name))
+        return found.join(chosen.select("version", number.alias("number")), "version").drop("version")
 
     before = plays_of(has_next, F.col("number") + 1, "before")
     after = plays_of(has_previous, F.col("number"), "after")
     # Most plays stay as they are, to the letter.
     differing = before.join(after, ["number", "event_id"], "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
-    both = F.col("before").isNotNull() & F.col("after").isNotNull()
-    changed = differing.where(both).select("number", "event_id", F.lit("changed").alias("change"), _differences("before", "after").alias("changed_fields"))
-    others = differing.where(~both).select(
-        "number", "event_id", F.when(F.col("before").isNull(), "added").otherwise("removed").alias("change"),
-        F.lit(None).cast("array<string>").alias("changed_fields"),
-    )
-    rows = changed.where(F.size("changed_fields") > 0).unionByName(others)
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    rows = differing.select("number", "event_id", change.alias("change"), _differences("before", "after").alias("changed_fields"))
+    rows = rows.where((F.col("change") != "changed") | (F.size("changed_fields") > 0))
     return rows.join(versions, "number").select("game_id", "event_id", "version_time", "file_path", "change", "changed_fields")

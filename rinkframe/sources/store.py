@@ -14,6 +14,7 @@ import json
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 GAME_BLOCK_SIZE = 1_000
 GAME_PARTITIONS = ("season", "game_block")
 
+PAYLOAD_BATCH = 64
+_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+
 # Folder of the definitions that ``publish_views`` leaves beside the tables.
 DEFINITIONS = "view_definitions"
 _DEFINITION = "name string, table_schema string, partition_by array<string>, view_sql string"
@@ -70,6 +74,21 @@ def write_scratch(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def payload_batches(spark: SparkSession):
+    """Reads Parquet files in batches of few rows meanwhile.
+
+    Each task holds a batch whole, and a payload takes some 100 KB: Spark's usual 4,096 rows
+    would be 400 MB a task.
+    """
+    usual = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, PAYLOAD_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_ROWS, usual)
+
+
 def season_first(columns: list[str]) -> list[str]:
     """Columns of a gold table in the model's order: ``season`` leads, though partitioning stores it last."""
     return sorted(columns, key=lambda name: name != "season")

@@ -3,7 +3,11 @@
 import json
 from datetime import datetime, timedelta
 
+from pyspark.sql.types import ArrayType
+
+from rinkframe.operators import change_log
 from rinkframe.operators.change_log import changed_fields, event_change_log
+from rinkframe.sources.store import payload_batches, write_scratch
 from tests.payloads import payload, play
 
 DAY = datetime(2025, 1, 1)
@@ -38,3 +42,26 @@ def test_changes_between_successive_versions(spark):
         (7, "a", 1, "removed", ()), (7, "f", 1, "added", ()),
     }
     assert len(found) == 5 and {r.version_time for r in found if r.file_path == "b"} == {at(2)}
+
+
+def test_of_a_repeated_event_id_the_last_play_counts(spark):
+    one = [play(1, 1, "hit", {"a": 1}), play(2, 2, "goal", {}), play(1, 3, "hit", {"a": 2})]
+    two = [play(2, 2, "goal", {}), play(1, 3, "hit", {"a": 2})]
+    raw = spark.createDataFrame([(7, payload(7, one), DAY)], RAW)
+    assert event_change_log(raw, spark.createDataFrame([("b", 7, DAY + timedelta(hours=1), payload(7, two))], LANDING)).isEmpty()
+
+
+def test_no_stored_row_is_as_large_as_a_payload(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(change_log, "write_scratch", lambda rows: stored.append(rows.schema) or write_scratch(rows))
+    raw = spark.createDataFrame([(7, payload(7, [play(1, 1, "hit", {})]), DAY)], RAW)
+    event_change_log(raw, spark.createDataFrame([], LANDING)).collect()
+    assert stored and not [f.name for schema in stored for f in schema if f.name == "raw_json" or isinstance(f.dataType, ArrayType)]
+
+
+def test_payloads_are_read_in_small_batches(spark):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    usual = spark.conf.get(name)
+    with payload_batches(spark):
+        assert int(spark.conf.get(name)) < int(usual)
+    assert spark.conf.get(name) == usual
