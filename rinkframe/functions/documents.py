@@ -44,3 +44,22 @@ def with_document(df: DataFrame, schema: T.StructType, items: str, raw: str = "r
     texts = F.from_json(raw, T.StructType([T.StructField(items, T.ArrayType(T.StringType()))]))[items]
     one_by_one = F.when(F.col("document").isNotNull(), F.transform(texts, lambda text: F.from_json(text, item)))
     return parsed.select(*kept, "document", F.coalesce(F.col("document")[items], one_by_one).alias(items))
+
+
+def number(value: Column) -> Column:
+    """An int as a long, NULL as one below every int."""
+    return F.coalesce(value.cast("long"), F.lit(-(2**31) - 1))
+
+
+def with_followed(df: DataFrame, ids: str) -> DataFrame:
+    """Adds ``followed``: the places, from 0, whose id comes again later in the array ``ids``.
+
+    ``ids`` holds no NULL.  Sorting finds the repeated ids; only their places are compared.
+    """
+    in_order = df.withColumn("in_order", F.sort_array(ids))
+    repeated = in_order.withColumn("repeated", F.filter("in_order", lambda id, i: id == F.get("in_order", i - 1)))
+    places = F.filter(F.transform(ids, lambda id, i: F.struct(id.alias("id"), i.alias("i"))), lambda p: F.array_contains("repeated", p["id"]))
+    found = repeated.withColumn("places", F.when(F.size("repeated") > 0, places))
+    again = F.filter("places", lambda p: F.exists("places", lambda q: (q["id"] == p["id"]) & (q["i"] > p["i"])))
+    followed = F.coalesce(F.transform(again, lambda p: p["i"]), F.array().cast("array<int>"))
+    return found.withColumn("followed", followed).drop("in_order", "repeated", "places")

@@ -17,23 +17,30 @@ def pending_games(schedule_games: DataFrame, bronze: DataFrame) -> DataFrame:
     return scheduled.join(bronze.select("game_id"), "game_id", "left_anti").select("season", "game_id")
 
 
-def newest_landed_payloads(landing: DataFrame, games: DataFrame) -> DataFrame:
-    """For each (season, game_id) of ``games``, its newest landed file as a bronze row.
+def newest_files(landing: DataFrame, games: DataFrame) -> DataFrame:
+    """(game_id, season, file_path) of the newest landed file of each (season, game_id) of ``games``.
 
-    Newest is the latest ``fetched_at``, ties broken by the greatest path.  The
-    winner is chosen on the narrow columns first (an aggregate, so a game
-    polled thousands of times collapses map-side), and only the winning files'
-    bodies are read back by path.  Games without a file give no row.
+    Newest is the latest ``fetched_at``, ties broken by the greatest path.  An aggregate
+    over narrow columns, so a game polled thousands of times collapses map-side.  Games
+    without a file give no row.
     """
     wanted = games.select("season", "game_id").distinct()
-    winners = (
+    return (
         landing.select("game_id", "season", "fetched_at", "file_path")
         .join(wanted, ["season", "game_id"], "left_semi")
         .groupBy("game_id", "season")
         .agg(F.max(F.struct("fetched_at", "file_path")).alias("_v"))
-        .select(F.col("_v.file_path").alias("file_path"))
+        .select("game_id", "season", "_v.file_path")
     )
-    return landing.join(winners, "file_path", "left_semi").select(
+
+
+def landed_payloads(landing: DataFrame, files: DataFrame) -> DataFrame:
+    """The landed files listed in ``files`` as bronze rows.
+
+    If the list is a stored table, Spark knows that it is short and sends it to the
+    payloads; otherwise it shuffles the payloads.
+    """
+    return landing.join(files.select("file_path"), "file_path", "left_semi").select(
         "game_id",
         "season",
         "source_url",
@@ -42,7 +49,15 @@ def newest_landed_payloads(landing: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def upsert_payloads(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Bronze merge on (game_id, season): a match takes the source's URL, body and time."""
+def newest_landed_payloads(landing: DataFrame, games: DataFrame) -> DataFrame:
+    """For each (season, game_id) of ``games``, its newest landed file as a bronze row."""
+    return landed_payloads(landing, newest_files(landing, games))
+
+
+def upsert_payloads(target: DataFrame, source: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Bronze merge on (game_id, season): a match takes the source's URL, body and time.
+
+    ``listed`` holds the keys of ``source``, if they are stored apart from the payloads.
+    """
     cols = PLAY_BY_PLAY_RAW.fieldNames()
-    return upsert(target.select(*cols), source.select(*cols), BRONZE_KEYS)
+    return upsert(target.select(*cols), source.select(*cols), BRONZE_KEYS, source_keys=listed)

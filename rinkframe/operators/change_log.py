@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkframe.functions.documents import parsed_document
+from rinkframe.functions.documents import number, parsed_document, with_followed
 from rinkframe.sources.store import payload_batches, write_scratch
 
 ORDER = ("game_id", "version_time", "is_landed", "file_path")
@@ -63,10 +63,9 @@ def _plays(payloads: DataFrame) -> DataFrame:
     texts = parsed_document("raw_json", "plays array<string>")["plays"]
     plays = F.transform(texts, lambda play: F.struct(F.from_json(play, "eventId int")["eventId"].alias("event_id"), play.alias("play")))
     known = payloads.select("version", *ORDER, F.filter(plays, lambda play: play["event_id"].isNotNull()).alias("plays"))
-    ids = known.withColumn("ids", F.transform("plays", lambda play: play["event_id"]))
-    repeats = F.size(F.array_distinct("ids")) < F.size("ids")
-    last = F.filter("plays", lambda play, i: ~F.array_contains(F.slice("ids", i + 2, F.size("ids")), play["event_id"]))
-    items = ids.select("version", *ORDER, F.posexplode(F.when(repeats, last).otherwise(F.col("plays"))).alias("place", "item"))
+    ids = with_followed(known.withColumn("ids", F.transform("plays", lambda play: number(play["event_id"]))), "ids")
+    last = F.filter("plays", lambda play, i: ~F.array_contains("followed", i))
+    items = ids.select("version", *ORDER, F.posexplode(last).alias("place", "item"))
     return items.select("version", *ORDER, "place", "item.event_id", "item.play")
 
 

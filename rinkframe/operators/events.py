@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.functions.documents import with_document
+from rinkframe.functions.documents import number, with_document, with_followed
 from rinkframe.sources.schemas import EVENT_COLUMNS, PAYLOAD_PLAYS_DOC, PLAY_DETAILS
 
 SHOT_TYPES = ("shot-on-goal", "missed-shot", "blocked-shot", "goal")
@@ -59,20 +59,30 @@ QUARANTINE_COLUMNS = (
 )
 
 
-def _scores(field: str) -> Column:
-    """(sort_order, play_index, score) of the plays whose details hold a score."""
-    scores = F.transform("plays", lambda play, i: F.struct(
-        play["sortOrder"].alias("sort_order"), i.alias("play_index"),
-        F.from_json(F.when(play["details"].contains(field), play["details"]), f"{field} int")[field].alias("score"),
-    ))
-    return F.filter(scores, lambda s: s["score"].isNotNull())
+def _last(changes: Column | str, sort_order: Column, play_index: Column) -> Column:
+    """The last of ``changes`` at or before a play: by sort order, then array position."""
+    return F.array_max(F.filter(changes, lambda c: (c["place"] < sort_order) | ((c["place"] == sort_order) & (c["play_index"] <= play_index))))
+
 
+def _with_scores(games: DataFrame) -> DataFrame:
+    """Adds ``scores``: (place, play_index, home_score, away_score) after each play whose details hold a score."""
+    spots = F.transform("plays", lambda play, i: F.struct(number(play["sortOrder"]).alias("place"), i.alias("play_index"), play["details"].alias("details")))
+    scored = games.withColumn("scored", F.filter(spots, lambda s: s["details"].contains("homeScore") | s["details"].contains("awayScore")))
 
-def _last_score(scores: str) -> Column:
-    """The last score at or before a play: by sort order (NULL first), then array position."""
-    here = F.struct(F.col("play.sortOrder").alias("sort_order"), "play_index")
-    before = F.filter(scores, lambda s: F.struct(s["sort_order"], s["play_index"]) <= here)
-    return F.array_max(before)["score"]
+    def known(field: str) -> Column:
+        found = F.transform("scored", lambda s: F.struct(
+            s["place"].alias("place"), s["play_index"].alias("play_index"),
+            F.from_json(F.when(s["details"].contains(field), s["details"]), f"{field} int")[field].alias("score"),
+        ))
+        return F.filter(found, lambda s: s["score"].isNotNull())
+
+    both = scored.withColumns({"home_scores": known("homeScore"), "away_scores": known("awayScore")})
+    scores = F.transform("scored", lambda s: F.struct(
+        s["place"].alias("place"), s["play_index"].alias("play_index"),
+        _last("home_scores", s["place"], s["play_index"])["score"].alias("home_score"),
+        _last("away_scores", s["place"], s["play_index"])["score"].alias("away_score"),
+    ))
+    return both.withColumn("scores", scores).drop("scored", "home_scores", "away_scores")
 
 
 def parse_payload_plays(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,26 +92,18 @@ def parse_payload_plays(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFram
     games = with_document(bronze.select(*head, "raw_json"), PAYLOAD_PLAYS_DOC, "plays").select(
         "game_id", F.col("season").try_cast("long").alias("season"), "source_url", "ingested_at", *keep,
         F.col("document.homeTeam.id").alias("home_team_id"), F.col("document.awayTeam.id").alias("away_team_id"),
-        "plays", F.transform("plays", lambda play: play["eventId"]).alias("ids"),
-        _scores("homeScore").alias("home_scores"), _scores("awayScore").alias("away_scores"),
+        "plays", F.transform("plays", lambda play: number(play["eventId"])).alias("ids"),
     )
-    repeats = F.size(F.array_distinct("ids")) < F.size("ids")
-
-    def latest(play: Column, i: Column) -> Column:
-        later = F.slice("ids", i + 2, F.size("ids"))
-        return ~F.col("repeats") | ~F.exists(later, lambda other: other.eqNullSafe(play["eventId"]))
-
-    items = F.transform("plays", lambda play, i: F.struct(play.alias("play"), latest(play, i).alias("is_latest")))
+    # Few plays are sent again, and few change the score: what is found once per payload is
+    # short, and each play only looks it up.
     ids = ["game_id", "season", "source_url", "ingested_at", *keep, "home_team_id", "away_team_id"]
-    plays = (
-        games.withColumn("repeats", repeats)
-        .select(*ids, "home_scores", "away_scores", F.posexplode_outer(items).alias("play_index", "item"))
-        .select(*ids, "home_scores", "away_scores", "play_index", "item.play", F.coalesce("item.is_latest", F.lit(True)).alias("is_latest"))
+    plays = _with_scores(with_followed(games, "ids")).select(
+        *ids, "followed", "scores", F.posexplode_outer("plays").alias("play_index", "play")
     )
+    score = _last("scores", number(F.col("play.sortOrder")), F.col("play_index"))
     return plays.select(
-        *ids, "play_index", "play", "is_latest",
-        _last_score("home_scores").alias("home_score"), _last_score("away_scores").alias("away_score"),
-    )
+        *ids, "play_index", "play", F.coalesce(~F.array_contains("followed", F.col("play_index")), F.lit(True)).alias("is_latest"), score.alias("score"),
+    ).select(*ids, "play_index", "play", "is_latest", "score.home_score", "score.away_score")
 
 
 def payload_plays(bronze: DataFrame) -> DataFrame:

@@ -40,13 +40,15 @@ def upsert(
     rules: Mapping[str, str] | None = None,
     default: str = SOURCE,
     null_safe: bool = False,
+    source_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Merges ``source`` into ``target`` on ``keys``; returns the merged table.
 
     ``rules`` maps a column to one of source / source_unless_null / greatest /
     target, ``default`` covers the rest.  With ``null_safe`` a NULL key matches
     a NULL key, so quarantine rows without an id are replaced, not repeated.
-    Output columns follow the target.
+    ``source_keys`` may give the source's keys as a narrower table.  Output columns follow
+    the target.
     """
     rules = dict(rules or {})
     for rule in (*rules.values(), default):
@@ -55,7 +57,7 @@ def upsert(
     columns = target.columns
     source = source.select(*columns)
     if default == SOURCE and all(r == SOURCE for r in rules.values()):
-        s_keys = source.select(*keys)
+        s_keys = (source if source_keys is None else source_keys).select(*keys)
         t = target.alias("t")
         untouched = t.join(s_keys.alias("s"), _key_condition(t, s_keys.alias("s"), keys, null_safe), "left_anti")
         return untouched.select(*columns).unionByName(source)

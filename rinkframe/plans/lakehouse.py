@@ -31,7 +31,7 @@ from rinkframe.operators import (
 )
 from rinkframe.sources.landed import LandedTables
 from rinkframe.sources.schemas import PLAYERS
-from rinkframe.sources.store import write_scratch
+from rinkframe.sources.store import payload_batches, write_scratch
 
 # a fixed run time keeps repeated runs of the reports identical
 DEFAULT_RUN_TIME = datetime(2025, 4, 21, 6, 0, 0, tzinfo=timezone.utc)
@@ -45,7 +45,8 @@ class Lakehouse:
 
     def __init__(self, landed: LandedTables, now: datetime = DEFAULT_RUN_TIME, reuse: bool = False):
         """``reuse`` parses the payloads' events once and stores them in the shared
-        folder, for gold plans that read them from several branches."""
+        folder, for gold plans that read them from several branches.  It also stores which
+        files are loaded, so that payloads are not shuffled."""
         self.landed = landed
         self.spark: SparkSession = landed.spark
         self.now = now
@@ -65,21 +66,30 @@ class Lakehouse:
     def pending_games(self) -> DataFrame:
         return bronze_ops.pending_games(self.schedule_games, self.landed.pbp_raw)
 
+    def _newest_files(self, games: DataFrame) -> DataFrame:
+        files = bronze_ops.newest_files(self.landed.pbp_landing, games)
+        return write_scratch(files) if self.reuse else files
+
+    @cached_property
+    def landed_files(self) -> DataFrame:
+        """The newest landed file of each pending game."""
+        return self._newest_files(self.pending_games)
+
     @cached_property
     def landed_payloads(self) -> DataFrame:
         """The newest landed file of each pending game, shaped as bronze rows."""
-        return bronze_ops.newest_landed_payloads(self.landed.pbp_landing, self.pending_games)
+        return bronze_ops.landed_payloads(self.landed.pbp_landing, self.landed_files)
 
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze after the ingest job: earlier payloads upserted with the new ones."""
-        return bronze_ops.upsert_payloads(self.landed.pbp_raw, self.landed_payloads)
+        return bronze_ops.upsert_payloads(self.landed.pbp_raw, self.landed_payloads, self.landed_files)
 
     @cached_property
     def reprocessed_bronze(self) -> DataFrame:
         """Bronze after applying the newest landed file of every scheduled game."""
-        source = bronze_ops.newest_landed_payloads(self.landed.pbp_landing, self.schedule_games)
-        return bronze_ops.upsert_payloads(self.landed.pbp_raw, source)
+        files = self._newest_files(self.schedule_games)
+        return bronze_ops.upsert_payloads(self.landed.pbp_raw, bronze_ops.landed_payloads(self.landed.pbp_landing, files), files)
 
     @cached_property
     def ingestion_state_seeded(self) -> DataFrame:
@@ -104,7 +114,10 @@ class Lakehouse:
     def gold_batch(self) -> DataFrame:
         """The event batch without its raw details, which gold does not use."""
         batch = self.event_batch.drop("details_json")
-        return write_scratch(batch) if self.reuse else batch
+        if not self.reuse:
+            return batch
+        with payload_batches(self.spark):
+            return write_scratch(batch)
 
     @cached_property
     def gold_events(self) -> DataFrame:
@@ -117,7 +130,8 @@ class Lakehouse:
     @cached_property
     def reprocessed_events(self) -> DataFrame:
         """Events after re-parsing every game of the corrected bronze table."""
-        corrected = write_scratch(event_ops.good_events(event_ops.event_batch(self.reprocessed_bronze)))
+        with payload_batches(self.spark):
+            corrected = write_scratch(event_ops.good_events(event_ops.event_batch(self.reprocessed_bronze)))
         return merge.upsert(self.events, corrected, ["game_id", "event_id"])
 
     # ---- silver rosters ------------------------------------------------------

@@ -143,7 +143,7 @@ def latest_event_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_events_reprocess(spark: SparkSession, root: str) -> DataFrame:
     """Events after re-parsing corrected payloads of every game, corrections applied by key."""
-    return _lh(spark, root).reprocessed_events
+    return _lh(spark, root, reuse=True).reprocessed_events
 
 
 def shots_slice(spark: SparkSession, root: str) -> DataFrame:
