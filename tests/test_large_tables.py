@@ -40,6 +40,12 @@ def test_corrected_payloads_are_not_shuffled(spark):
     assert {r.game_id for r in model.reprocessed_bronze.collect()} == {7, 8}
 
 
+def test_repeated_keys_are_sampled_without_a_shuffle_of_the_table(spark):
+    rows = spark.createDataFrame([(1, 1, 1, "x"), (1, 1, 1, "y"), (None, 2, 2, "z")], "season long, game_id long, event_id int, name string")
+    found = quality.duplicate_key_rows(rows, null_groups=True)
+    assert not shuffles_for_a_join(found) and {r.name for r in found.collect()} == {"x", "y"}
+
+
 def test_places_whose_id_comes_again(spark):
     rows = spark.createDataFrame([(1, [5, 6, 5, 7, 6, 5]), (2, [1, 2]), (3, []), (4, None)], "n int, ids array<long>")
     assert {r.n: r.followed for r in with_followed(rows, "ids").collect()} == {1: [0, 1, 2], 2: [], 3: [], 4: []}
