@@ -40,6 +40,14 @@ def test_corrected_payloads_are_not_shuffled(spark):
     assert {r.game_id for r in model.reprocessed_bronze.collect()} == {7, 8}
 
 
+def test_touched_partitions_are_found_without_a_shuffle(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", "touched_once")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "season long, name string")
+    store.replace(rows, "names", partition_by=("season",))
+    touched = store.touched("names", rows.where("season is null or season = 2"))
+    assert not shuffles_for_a_join(touched) and {r.name for r in touched.collect()} == {"b", "c"}
+
+
 def test_repeated_keys_are_sampled_without_a_shuffle_of_the_table(spark):
     rows = spark.createDataFrame([(1, 1, 1, "x"), (1, 1, 1, "y"), (None, 2, 2, "z")], "season long, game_id long, event_id int, name string")
     found = quality.duplicate_key_rows(rows, null_groups=True)
