@@ -184,9 +184,11 @@ class Runner:
         if not reprocess:
             done = self.store.read("events").select("game_id").distinct()
             bronze = bronze.join(done, "game_id", "left_anti")
+        batch = event_ops.event_batch(bronze)
         with payload_batches(self.spark):
-            batch = write_scratch(event_ops.event_batch(bronze))
-        bad = with_game_block(event_ops.quarantined_events(batch, self.now))
+            if reprocess:  # a merge reads its source several times
+                batch = write_scratch(batch)
+            bad = write_scratch(with_game_block(event_ops.quarantined_events(batch, self.now)))
         self.store.merge(
             "events_bad_records", bad,
             lambda t: merge.upsert(t, bad, ["game_id", "event_id"], null_safe=True),
@@ -196,8 +198,10 @@ class Runner:
         if reprocess:
             self.store.merge("events", good, lambda t: merge.upsert(t, good, ["game_id", "event_id"]))
         else:
-            # only games absent from events were parsed: every key is new, so append
-            self.store.append(good, "events")
+            # only games absent from events were parsed: every key is new, so append.  Finding
+            # rejects takes a part of the parsing, and less than storing all rows twice.
+            with payload_batches(self.spark):
+                self.store.append(good, "events")
 
     def silver_roster_job(self, reprocess: bool = False) -> None:
         """Validates roster spots of unprocessed games (all games when reprocessing);

@@ -40,6 +40,18 @@ def test_corrected_payloads_are_not_shuffled(spark):
     assert {r.game_id for r in model.reprocessed_bronze.collect()} == {7, 8}
 
 
+def test_a_first_load_stores_events_once(spark, scratch, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "write_scratch", lambda rows: stored.append(rows.columns) or write_scratch(rows))
+    runner = Runner(TableStore(spark, f"{scratch}/store", "stored_once"), landed_tables(spark))
+    runner.bootstrap()
+    runner.schedule_job()
+    runner.ingest_job()
+    runner.silver_events_job()
+    assert runner.store.read("events").count() == 2 and runner.store.read("events_bad_records").count() == 1
+    assert stored and not [columns for columns in stored if "event_type_lc" in columns]
+
+
 def test_touched_partitions_are_found_without_a_shuffle(spark, scratch):
     store = TableStore(spark, f"{scratch}/store", "touched_once")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "season long, name string")
