@@ -171,6 +171,15 @@ class Runner:
         self.store.replace_partitions(state, "ingestion_state")
 
     # ---- silver ----------------------------------------------------------------------
+    def _payloads(self, loaded_into: str | None) -> DataFrame:
+        """Bronze payloads, without the games that the table ``loaded_into`` has."""
+        bronze = self.store.read("play_by_play_raw")
+        if loaded_into is None:
+            return bronze
+        # Stored first: a list known to be short is sent to the payloads, which are not shuffled.
+        done = write_scratch(self.store.read(loaded_into).select("game_id").distinct())
+        return bronze.join(done, "game_id", "left_anti")
+
     def upgrade_events_table(self) -> list[str]:
         """Adds ``event_type_lc`` (and any later column) to an events table written before it."""
         return upgrade_events_table(self.store)
@@ -180,10 +189,7 @@ class Runner:
         ensure(self.store, "events_bad_records")
         ensure(self.store, "events")
         self.upgrade_events_table()
-        bronze = self.store.read("play_by_play_raw")
-        if not reprocess:
-            done = self.store.read("events").select("game_id").distinct()
-            bronze = bronze.join(done, "game_id", "left_anti")
+        bronze = self._payloads(None if reprocess else "events")
         batch = event_ops.event_batch(bronze)
         with payload_batches(self.spark):
             if reprocess:  # a merge reads its source several times
@@ -208,10 +214,7 @@ class Runner:
         upserts quarantine, players, then rosters."""
         for table in ("roster_bad_records", "players", "player_game_roster"):
             ensure(self.store, table)
-        bronze = self.store.read("play_by_play_raw")
-        if not reprocess:
-            done = self.store.read("player_game_roster").select("game_id").distinct()
-            bronze = bronze.join(done, "game_id", "left_anti")
+        bronze = self._payloads(None if reprocess else "player_game_roster")
         with payload_batches(self.spark):
             batch = write_scratch(roster_ops.roster_batch(bronze))
         bad = with_game_block(roster_ops.quarantined_roster(batch, self.now))

@@ -52,6 +52,13 @@ def test_a_first_load_stores_events_once(spark, scratch, monkeypatch):
     assert stored and not [columns for columns in stored if "event_type_lc" in columns]
 
 
+def test_games_to_load_are_found_without_a_shuffle_of_payloads(spark, scratch, monkeypatch):
+    runner = Runner(TableStore(spark, f"{scratch}/store", "not_shuffled"), landed_tables(spark))
+    read = {"play_by_play_raw": runner.landed.pbp_raw, "events": spark.createDataFrame([(8,)], "game_id long")}
+    monkeypatch.setattr(runner.store, "read", read.get)
+    assert not shuffles_for_a_join(runner._payloads("events")) and runner._payloads("events").count() == 1
+
+
 def test_touched_partitions_are_found_without_a_shuffle(spark, scratch):
     store = TableStore(spark, f"{scratch}/store", "touched_once")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "season long, name string")
